@@ -115,133 +115,48 @@ def encode_frame(schema_id: int, fields: Sequence[AvroField], values: Sequence[C
 # ---------------------------------------------------------------- decoding
 
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable."""
-    return F.element_at(F.transform(F.array(value), body), 1)
-
-
 def bind_columns(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
     """Add columns that are computed exactly once per row.
 
     The columns come out of a one-row generator, so the optimizer cannot copy
-    their expressions into pushed-down filters or merged projections.
+    their expressions into pushed-down filters or merged projections.  Staged
+    decoders rely on this to keep each stage's expressions small.
     """
     packed = F.struct(*[c.alias(name) for name, c in columns.items()])
     return df.select("*", F.inline(F.array(packed)))
 
 
-def _byte_at(hex_text: Column, position: Column) -> Column:
-    """Unsigned byte at a 1-based position of the value, from its hex text; null past the end."""
-    return F.conv(hex_text.substr(position * 2 - 1, F.lit(2)), 16, 10).cast("long")
-
-
-_VARINT = T.StructType([T.StructField("raw", T.LongType()), T.StructField("size", T.IntegerType())])
-_FIELD = T.StructType(
-    [
-        T.StructField("next", T.IntegerType()),
-        T.StructField("text", T.StringType()),
-        T.StructField("number", T.LongType()),
-    ]
-)
+def _byte_at(latin: Column, size: Column, position: Column) -> Column:
+    """Unsigned byte at a 1-based position, or null past the end.
 
+    ``latin`` is the value decoded as ISO-8859-1, where every byte is one
+    character whose code point is the byte, so ``ascii`` reads it directly.
+    """
+    return F.when(position <= size, F.ascii(latin.substr(position, F.lit(1))).cast("long"))
 
-def _read_varint(hex_text: Column, position: Column, max_bytes: int) -> Column:
-    """Struct(raw, size) of the varint starting at ``position``; null if cut short or too long."""
-    missing = F.lit(None).cast(_VARINT)
-
-    def build(k: int, acc: Column | None) -> Column:
-        if k == max_bytes:
-            return missing
-
-        def at(b: Column) -> Column:
-            # A byte below 128 ends the varint; earlier bytes gave their low 7 bits.
-            raw = b if acc is None else acc.bitwiseOR(F.shiftleft(b, 7 * k))
-            low = b.bitwiseAND(127)
-            more = low if acc is None else acc.bitwiseOR(F.shiftleft(low, 7 * k))
-            return (
-                F.when(b.isNull(), missing)
-                .when(b < 128, F.struct(raw.alias("raw"), F.lit(k + 1).alias("size")))
-                .otherwise(build(k + 1, more))
-            )
 
-        return let(_byte_at(hex_text, position + k), at)
+def _varint(first: Column, latin: Column, size: Column, position: Column, max_bytes: int) -> tuple[Column, Column]:
+    """(raw, size) of the varint at ``position`` whose first byte is ``first``.
 
-    return build(0, None)
+    One-byte varints (values below 64 after zigzag) take the first branch;
+    later bytes are read only for longer varints.  Both are null when the
+    varint is cut short or longer than ``max_bytes``.
+    """
+    raw_case = F.when(first.isNull(), F.lit(None)).when(first < 128, first)
+    size_case = F.when(first.isNull(), F.lit(None)).when(first < 128, F.lit(1))
+    acc = first.bitwiseAND(127)
+    for k in range(1, max_bytes):
+        b = _byte_at(latin, size, position + k)
+        raw_case = raw_case.when(b.isNull(), F.lit(None)).when(b < 128, acc.bitwiseOR(F.shiftleft(b, 7 * k)))
+        size_case = size_case.when(b.isNull(), F.lit(None)).when(b < 128, F.lit(k + 1))
+        acc = acc.bitwiseOR(F.shiftleft(b.bitwiseAND(127), 7 * k))
+    return raw_case.cast("long"), size_case.cast("int")
 
 
 def _unzigzag(raw: Column) -> Column:
     return F.shiftrightunsigned(raw, 1).bitwiseXOR(-raw.bitwiseAND(1))
 
 
-def _field(next_pos: Column, text: Column | None = None, number: Column | None = None) -> Column:
-    return F.struct(
-        next_pos.cast("int").alias("next"),
-        (text if text is not None else F.lit(None)).cast("string").alias("text"),
-        (number if number is not None else F.lit(None)).cast("long").alias("number"),
-    )
-
-
-def _read_string(value: Column, hex_text: Column, size: Column, position: Column) -> Column:
-    """A length-prefixed UTF-8 string; null unless complete and valid."""
-    failed = F.lit(None).cast(_FIELD)
-
-    def with_length(v: Column) -> Column:
-        def with_bounds(b: Column) -> Column:
-            def with_text(t: Column) -> Column:
-                return F.when(F.is_valid_utf8(t), _field(b["start"] + b["len"], text=t)).otherwise(failed)
-
-            complete = (b["len"] >= 0) & (b["start"] + b["len"] - 1 <= size)
-            return F.when(complete, let(value.substr(b["start"], b["len"]).cast("string"), with_text)).otherwise(
-                failed
-            )
-
-        bounds = F.struct(
-            _unzigzag(v["raw"]).cast("int").alias("len"), (position + v["size"]).cast("int").alias("start")
-        )
-        return F.when(v.isNull(), failed).otherwise(let(bounds, with_bounds))
-
-    return let(_read_varint(hex_text, position, INT_VARINT_BYTES), with_length)
-
-
-def _read_field(value: Column, hex_text: Column, size: Column, position: Column, kind: str) -> Column:
-    failed = F.lit(None).cast(_FIELD)
-    if kind == STRING:
-        return _read_string(value, hex_text, size, position)
-    if kind == LONG:
-        return let(
-            _read_varint(hex_text, position, LONG_VARINT_BYTES),
-            lambda v: F.when(v.isNull(), failed).otherwise(
-                _field(position + v["size"], number=_unzigzag(v["raw"]))
-            ),
-        )
-    # Union ["null", "string"]: branch index 0 (byte 0x00) or 1 (byte 0x02).
-    return let(
-        _byte_at(hex_text, position),
-        lambda b: F.when(b == 0, _field(position + 1))
-        .when(b == 2, _read_string(value, hex_text, size, position + 1))
-        .otherwise(failed),
-    )
-
-
-def _body(value: Column, hex_text: Column, size: Column, fields: Sequence[AvroField]) -> Column:
-    """Struct of the decoded fields, or null when the body is incomplete or invalid."""
-    out_type = T.StructType(
-        [T.StructField(f.column, T.LongType() if f.kind == LONG else T.StringType()) for f in fields]
-    )
-
-    def step(i: int, position: Column, done: list[Column]) -> Column:
-        if i == len(fields):
-            return F.struct(*[c.alias(f.column) for c, f in zip(done, fields)])
-
-        def after(r: Column) -> Column:
-            got = r["number"] if fields[i].kind == LONG else r["text"]
-            return F.when(r.isNull(), F.lit(None).cast(out_type)).otherwise(step(i + 1, r["next"], [*done, got]))
-
-        return let(_read_field(value, hex_text, size, position, fields[i].kind), after)
-
-    return step(0, F.lit(6), [])
-
-
 def decode_frames(
     df: DataFrame,
     fields: Sequence[AvroField],
@@ -257,31 +172,74 @@ def decode_frames(
     else the first failing check among ``short_frame``, ``bad_magic``,
     ``unknown_schema`` (id not in ``accepted_ids``) and ``bad_body`` (the bytes
     after the header do not start with a complete body; trailing bytes are
-    allowed).  Field columns are null unless the value decodes.
+    allowed; strings must be valid UTF-8).  Field columns are null unless the
+    value decodes.
+
+    The body is read field by field, each step bound as columns of its own so
+    that no expression is repeated: the union branch and the first length
+    byte, then the varint, then the string, then the next position.
     """
     ids = sorted({int(i) for i in accepted_ids})
     v = F.col(value)
-    hex_text = F.hex(v)
-    size = F.octet_length(v)
-
-    def frame(h: Column) -> Column:
-        sid = F.when(size >= 5, F.conv(h.substr(3, 8), 16, 10).cast("long").cast("int"))
-        known = sid.isin(ids) if ids else F.lit(False)
-        header_ok = (size >= 5) & (h.substr(1, 2) == "00") & known
-        body = F.when(header_ok, _body(v, h, size, fields))
-        return F.struct(sid.alias("sid"), body.alias("body"))
-
-    bound = bind_columns(df, {"__frame": let(hex_text, frame)})
-    sid = F.col("__frame.sid")
-    body = F.col("__frame.body")
+    out = bind_columns(df, {"__lat": F.decode(v, "ISO-8859-1"), "__n": F.octet_length(v)})
+    lat, n = F.col("__lat"), F.col("__n")
+    id_bytes = v.substr(2, 4)
+    sid = F.when(n < 5, F.lit(None))
+    for i in ids:
+        sid = sid.when(id_bytes == F.lit(bytearray(i.to_bytes(4, "big"))), F.lit(i))
+    computed = F.lit(0).cast("long")
+    for k in range(4):
+        computed = computed.bitwiseOR(F.shiftleft(_byte_at(lat, n, F.lit(2 + k)), 8 * (3 - k)))
+    sid = sid.otherwise(computed).cast("int")
+    magic_ok = v.substr(1, 1) == F.lit(bytearray(b"\x00"))
+    known_now = sid.isin(ids) if ids else F.lit(False)
+    out = bind_columns(
+        out, {"__sid": sid, "__magic": magic_ok, "__p0": F.when((n >= 5) & magic_ok & known_now, F.lit(6))}
+    )
+    known = F.col("__sid").isin(ids) if ids else F.lit(False)
+    temps = ["__lat", "__n", "__sid", "__magic", "__p0"]
+    for i, field in enumerate(fields):
+        p = F.col(f"__p{i}")
+        lead = 1 if field.kind == NULLABLE_STRING else 0
+        names = {k: f"__{k}{i}" for k in ("u", "b", "r", "z", "len", "st", "t", "f")}
+        value_col, next_col = names["f"], f"__p{i + 1}"
+        temps += list(names.values()) + [next_col]
+        at = p + lead
+        stage = {names["b"]: _byte_at(lat, n, at)}
+        if field.kind == NULLABLE_STRING:
+            branch = v.substr(p, F.lit(1))
+            stage[names["u"]] = (
+                F.when(branch == F.lit(bytearray(b"\x02")), F.lit(1))
+                .when(branch == F.lit(bytearray(b"\x00")), F.lit(0))
+                .otherwise(F.lit(-1))
+            )
+        out = bind_columns(out, stage)
+        max_bytes = LONG_VARINT_BYTES if field.kind == LONG else INT_VARINT_BYTES
+        raw, size = _varint(F.col(names["b"]), lat, n, at, max_bytes)
+        if field.kind == LONG:
+            out = bind_columns(out, {value_col: _unzigzag(raw), next_col: (at + size).cast("int")})
+            continue
+        out = bind_columns(out, {names["len"]: _unzigzag(raw).cast("int"), names["st"]: (at + size).cast("int")})
+        length, start = F.col(names["len"]), F.col(names["st"])
+        complete = (length >= 0) & (start + length - 1 <= n)
+        if field.kind == NULLABLE_STRING:
+            complete = complete & (F.col(names["u"]) == 1)
+        out = bind_columns(out, {names["t"]: F.when(complete, v.substr(start, length).cast("string"))})
+        text = F.col(names["t"])
+        good = F.is_valid_utf8(text)
+        end = F.when(good, start + length)
+        if field.kind == NULLABLE_STRING:
+            end = F.when(F.col(names["u"]) == 0, p + 1).otherwise(end)
+        out = bind_columns(out, {value_col: F.when(good, text), next_col: end.cast("int")})
+    body_ok = F.col(f"__p{len(fields)}").isNotNull()
     reason = (
         F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(size < 5, F.lit(SHORT_FRAME))
-        .when(F.hex(v.substr(1, 1)) != "00", F.lit(BAD_MAGIC))
-        .when(~sid.isin(ids) if ids else F.lit(True), F.lit(UNKNOWN_SCHEMA))
-        .when(body.isNull(), F.lit(BAD_BODY))
+        .when(n < 5, F.lit(SHORT_FRAME))
+        .when(~F.col("__magic"), F.lit(BAD_MAGIC))
+        .when(~known, F.lit(UNKNOWN_SCHEMA))
+        .when(~body_ok, F.lit(BAD_BODY))
     )
-    cols = {schema_id: sid, error: reason}
-    for f in fields:
-        cols[f.column] = body[f.column]
-    return bound.withColumns(cols).drop("__frame")
+    cols = {schema_id: F.col("__sid"), error: reason}
+    for i, field in enumerate(fields):
+        cols[field.column] = F.when(body_ok, F.col(f"__f{i}"))
+    return out.withColumns(cols).drop(*[c for c in temps if c in out.columns])
