@@ -274,3 +274,31 @@ pieces AS (
 )
 SELECT DISTINCT set_id, channel, window_start, member FROM pieces
 """
+
+# Streams drain the whole topic in one trigger: a window is emitted once the
+# largest record time of rows with a channel passes its end plus the grace.
+_LAST_CHANNEL_TS = "(SELECT max(ts_ms) FROM ev_ok WHERE group_id IS NOT NULL)"
+
+CLOSED_DISTINCT_VIEWERS_SQL = f"""
+WITH {_VIEWS}, {_VIEWING_ROWS},
+w AS (SELECT group_id, mac, ts_ms // 60000 * 60000 AS ws FROM ev_ok WHERE group_id IS NOT NULL),
+c AS (
+  SELECT group_id AS channel, ws, count(DISTINCT mac) + max(CASE WHEN mac IS NULL THEN 1 ELSE 0 END) AS audience
+  FROM w GROUP BY group_id, ws
+)
+SELECT channel, ws AS window_start, ws + 60000 AS window_end, audience,
+       'Audience for channel: ' || channel || 'from ' || ws || ' To ' || (ws + 60000) || 'is : ' || audience AS line
+FROM c WHERE ws + 65000 <= {_LAST_CHANNEL_TS}
+"""
+
+CLOSED_VIEWS_PER_MINUTE_SQL = f"""
+WITH {_VIEWS}, {_VIEWING_ROWS},
+w AS (SELECT group_id, ts_ms // 60000 * 60000 AS ws FROM ev_ok WHERE group_id IS NOT NULL)
+SELECT group_id AS channel, {_ts('ws')} AS window_start, {_ts('ws + 60000')} AS window_end, count(*) AS views
+FROM w GROUP BY group_id, ws HAVING ws + 65000 <= {_LAST_CHANNEL_TS}
+"""
+
+DISTINCT_CHANNEL_BOX_MINUTES_SQL = f"""
+WITH {_VIEWS}, {_VIEWING_ROWS}
+SELECT DISTINCT group_id, mac, {_ts('ts_ms // 60000 * 60000')} AS window_start FROM ev_ok
+"""
