@@ -145,7 +145,7 @@ def enrich_viewing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     events = distinct_records(valid_records(inputs.parsed_viewing_json(spark, tables_dir)))
     clients = valid_records(inputs.parsed_client_json(spark, tables_dir)).withColumn("deleted", F.lit(False))
     table = latest_by_key(clients)
-    return enrich(events, table).select("partition", "offset", "ts", "client_mac", "iptv_mac", "client_id")
+    return enrich(events, table, require_key=False).select("partition", "offset", "ts", "client_mac", "iptv_mac", "client_id")
 
 
 # ---------------------------------------------------------------- audience
