@@ -42,5 +42,5 @@ def test_matches_duckdb(spark, job, sql, folder):
 
 
 def test_audience_records_match(spark, small_dir):
-    df = jobs.audience_report_records(spark, small_dir).drop("value")
+    df = jobs.audience_report_records(spark, small_dir)
     assert_same_rows(df, small_dir, q.AUDIENCE_RECORDS_SQL)

@@ -115,11 +115,22 @@ latest AS (
 SELECT key, client_id, mac, ts, "partition", "offset" FROM latest WHERE NOT deleted
 """
 
+def _varint_hex(x: str) -> str:
+    """Hex of a varint below 2^21."""
+    return (
+        f"CASE WHEN {x} < 128 THEN printf('%02X', {x}) "
+        f"WHEN {x} < 16384 THEN printf('%02X%02X', ({x} & 127) | 128, {x} >> 7) "
+        f"ELSE printf('%02X%02X%02X', ({x} & 127) | 128, (({x} >> 7) & 127) | 128, {x} >> 14) END"
+    )
+
+
+def _avro_string_hex(c: str) -> str:
+    return f"{_varint_hex(f'(strlen({c}) * 2)')} || hex(encode({c}))"
+
+
 def _avro_nullable_string_hex(c: str) -> str:
-    """Hex of an Avro ["null","string"] value, for strings below 8 KiB."""
-    n2 = f"(strlen({c}) * 2)"
-    varint = f"CASE WHEN {n2} < 128 THEN printf('%02X', {n2}) ELSE printf('%02X%02X', ({n2} & 127) | 128, {n2} >> 7) END"
-    return f"CASE WHEN {c} IS NULL THEN '00' ELSE '02' || {varint} || hex(encode({c})) END"
+    """Hex of an Avro ["null","string"] value."""
+    return f"CASE WHEN {c} IS NULL THEN '00' ELSE '02' || {_avro_string_hex(c)} END"
 
 
 ENRICHED_VIEWING_SQL = f"""
@@ -248,8 +259,10 @@ WHERE channel = '239.100.0.1' AND ws BETWEEN 1793642400000 AND 1793646000000
 
 AUDIENCE_RECORDS_SQL = (
     _replay(60_000, 5_000)
-    + """
-SELECT channel, audience, CAST(ws AS VARCHAR) AS window_start, CAST(ws + 60000 AS VARCHAR) AS window_end
+    + f"""
+SELECT channel, audience, CAST(ws AS VARCHAR) AS window_start, CAST(ws + 60000 AS VARCHAR) AS window_end,
+       unhex('000000002C' || {_avro_string_hex('channel')} || {_varint_hex('audience * 2')}
+             || {_avro_string_hex('CAST(ws AS VARCHAR)')} || {_avro_string_hex('CAST(ws + 60000 AS VARCHAR)')}) AS value
 FROM counts WHERE closed
 """
 )
