@@ -211,3 +211,26 @@ def test_as_of_join_sees_version_at_record_time(spark):
     )
     got = {r.offset: r.client_id for r in enrich_as_of(events, changes, bucket_ms=15_000).collect()}
     assert got == {1: "A", 2: "B2", 4: "C", 5: "C"}
+
+
+def test_fail_policy_stops_on_invalid_record(spark):
+    from pyspark.errors import PySparkException
+
+    from tvaudience.operators.ingest import check_json
+
+    ok = parse_json_records(envelope(spark, [(None, '{"groupId":"g","mac":"m"}', 1, 0, 0)]), VIEWING_JSON)
+    assert check_json(ok, "fail").first().mac == "m"
+    # A truncated report, made up for this test.
+    bad = parse_json_records(envelope(spark, [(None, '{"groupId":"g"', 1, 0, 7)]), VIEWING_JSON)
+    with pytest.raises(PySparkException, match="offset 7"):
+        check_json(bad, "fail").select("mac").collect()
+    assert check_json(bad, "drop").count() == 0
+    assert check_json(bad, "flag").first().reason == "not_object"
+
+
+def test_rekey_by_channel(spark):
+    from tvaudience.operators.ingest import drop_null_values, rekey
+
+    df = envelope(spark, [("m1", "x", 1, 0, 0), ("m2", None, 2, 0, 1)]).withColumn("group_id", F.lit("ch"))
+    rows = rekey(drop_null_values(df), "group_id").collect()
+    assert [(r.key, r.offset) for r in rows] == [("ch", 0)]
