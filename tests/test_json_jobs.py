@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import os
 
@@ -12,6 +13,7 @@ from tests.conftest import data_root
 from tvaudience.plans import jobs
 
 _WS = " \t\n\r"
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _java_double(x: float) -> str:
@@ -126,3 +128,65 @@ def test_client_flags_and_fused_enrichment(spark, folder):
             if reason:
                 expected[(topic, reason)] = expected.get((topic, reason), 0) + 1
     assert summary == expected
+
+
+def _closed_audience(records, keep):
+    """Closed one-minute windows of valid reports passing ``keep``, as the streams emit them."""
+    kept = []
+    for r in records.values():
+        reason, fields = classify(r["value"], ["groupId", "mac"])
+        if reason is None and keep(r):
+            ms = (r["ts"] - _EPOCH) // dt.timedelta(milliseconds=1)
+            kept.append((fields["groupId"], fields["mac"], ms - ms % 60000, ms))
+    last = max(k[3] for k in kept)
+    boxes = {}
+    for g, m, ws, _ in kept:
+        boxes.setdefault((g, ws), set()).add(m)
+    return {(g, ws): len(b) for (g, ws), b in boxes.items() if ws + 65000 <= last}
+
+
+def _idle(r):
+    doc, _ = json.JSONDecoder().raw_decode(r["value"].lstrip(_WS))
+    lkp = doc.get("lkp")
+    if isinstance(lkp, str):
+        lkp = int(lkp) if lkp.isdigit() else None
+    elif isinstance(lkp, bool) or not isinstance(lkp, int):
+        lkp = None
+    return lkp
+
+
+def test_raw_json_audience_streams(spark):
+    from tvaudience.streaming import jobs as stream_jobs
+
+    tables = os.path.join(data_root(), "sf0.001")
+    records = _records(os.path.join(tables, "tv_event_json.parquet"))
+    got = {(r.channel, r.window_start): r.audience for r in stream_jobs.audience_from_raw_json(spark, tables).collect()}
+    assert got == _closed_audience(records, lambda r: True)
+    active = {
+        (r.channel, r.window_start): r.audience
+        for r in stream_jobs.active_audience_from_raw_json(spark, tables).collect()
+    }
+    assert active == _closed_audience(records, lambda r: _idle(r) is None or _idle(r) < 600_000)
+
+
+def test_ingest_stream_resumes_without_loss_or_repeats(spark, tmp_path):
+    from tvaudience.plans import jobs as batch_jobs
+    from tvaudience.streaming import jobs as stream_jobs
+    from tvaudience.streaming.runner import StreamPaths
+
+    tables = os.path.join(data_root(), "sf0.001")
+    src = pq.read_table(os.path.join(tables, "tv_event_json.parquet"))
+    folder = tmp_path / "tables"
+    folder.mkdir()
+    topic = folder / "tv_event_json.parquet"
+    topic.mkdir()
+    os.link(os.path.join(tables, "avro_schemas.parquet"), folder / "avro_schemas.parquet")
+    half = src.num_rows // 2
+    pq.write_table(src.slice(0, half), topic / "part-0.parquet")
+    paths = StreamPaths(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    first = stream_jobs.ingest_viewing_events(spark, str(folder), paths).count()
+    pq.write_table(src.slice(half), topic / "part-1.parquet")
+    rows = stream_jobs.ingest_viewing_events(spark, str(folder), paths).collect()
+    want = batch_jobs.ingest_viewing_events_batch(spark, tables).collect()
+    assert 0 < first < len(rows)
+    assert sorted(map(tuple, rows)) == sorted(map(tuple, want))
