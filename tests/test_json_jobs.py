@@ -17,19 +17,12 @@ _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def _java_double(x: float) -> str:
-    """Text of a double as the JVM prints it."""
+    """Text of a double as the JVM prints it: plain between 1e-3 and 1e7, else d.dddE<n>."""
     if x == 0 or 1e-3 <= abs(x) < 1e7:
-        text = repr(float(x))
-        return text if "e" not in text else text
-    mantissa, exp = f"{x:.17e}".split("e")
-    digits = repr(float(x)).replace("-", "")
-    sign = "-" if x < 0 else ""
-    m = float(mantissa)
-    m_text = repr(abs(m)).rstrip("0") if "." in repr(abs(m)) else repr(abs(m))
-    if m_text.endswith("."):
-        m_text += "0"
-    del digits
-    return f"{sign}{m_text}E{int(exp)}"
+        return repr(float(x))
+    mantissa, exp = f"{x:e}".split("e")
+    digits = repr(float(x) / 10 ** int(exp))
+    return f"{digits}E{int(exp)}"
 
 
 def _text(v):

@@ -12,11 +12,25 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tvaudience.functions.time import epoch_ms, event_window, window_start_ms
 
 ARRIVAL_ORDER = ("offset", "partition")
 
+# Log positions packed into one number: offset * 2^31 + partition keeps (offset, partition) order.
+_PARTITION_SPAN = 2**31
+_FIXED_WIDTH = (T.NumericType, T.TimestampType, T.TimestampNTZType, T.DateType, T.BooleanType)
+
+
+def log_position(offset: str = "offset", partition: str = "partition") -> F.Column:
+    """A single sortable number for a log position, ordered by offset then partition."""
+    return F.col(offset).cast("decimal(38,0)") * F.lit(_PARTITION_SPAN) + F.col(partition).cast("decimal(38,0)")
+
+
+def _fixed_width(df: DataFrame, cols) -> bool:
+    return all(isinstance(df.schema[c].dataType, _FIXED_WIDTH) for c in cols)
+
 
 def _check_size(size_ms: int) -> None:
     if size_ms <= 0:
@@ -49,6 +63,20 @@ def first_per_window(
         for c in ids:
             no_id = no_id & F.col(c).isNull()
         keys += [F.when(no_id, F.col(c)).alias(f"__pass_{c}") for c in order]
+    if tuple(order) == ARRIVAL_ORDER and _fixed_width(with_w, rest):
+        # Fixed-width columns ride along with min_by, which hash aggregation can combine map-side.
+        pos = log_position()
+        grouped = with_w.withColumn("__pos", pos).groupBy(*keys).agg(
+            F.min("__pos").alias("__pos"), *[F.min_by(c, "__pos").alias(c) for c in rest]
+        )
+        span = F.lit(_PARTITION_SPAN).cast("decimal(38,0)")
+        return grouped.select(
+            *[F.col(c) for c in ids],
+            F.col(window_col),
+            F.floor(F.col("__pos") / span).cast("long").alias("offset"),
+            F.pmod(F.col("__pos"), span).cast("int").alias("partition"),
+            *rest,
+        )
     first = F.min(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("__first")
     grouped = with_w.groupBy(*keys).agg(first)
     return grouped.select(

@@ -41,10 +41,12 @@ def with_stream_time(
         Window.unboundedPreceding, Window.currentRow
     )
     local = chunked.withColumn("__local_max", F.max(time_col).over(running))
+    # Chunk maxima come from the windowed rows, which are already clustered by chunk, so
+    # both uses of ``local`` share one shuffle of the input.
     before = Window.partitionBy(partition_col).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        chunked.groupBy(partition_col, chunk)
-        .agg(F.max(time_col).alias("__chunk_max"))
+        local.groupBy(partition_col, chunk)
+        .agg(F.max("__local_max").alias("__chunk_max"))
         .withColumn("__before", F.max("__chunk_max").over(before))
         .select(partition_col, chunk, "__before")
     )
