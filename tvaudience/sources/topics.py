@@ -76,10 +76,16 @@ def read_binary_topic(spark: SparkSession, path: str, streaming: bool = False) -
 def distinct_records(df: DataFrame) -> DataFrame:
     """One row per log position: copies of a record share partition and offset.
 
-    Producer retries carry a new offset and stay separate records.  Call this
-    after projecting to the columns a job needs, so the shuffle stays narrow.
+    A dump written at least once repeats a record as identical rows, so
+    removing repeated rows is removing repeated log positions; as a plain
+    ``distinct`` it runs as a hash aggregation with no buffer, combining
+    copies map-side.  Producer retries carry a new offset and stay separate
+    records.  Call this after projecting to the columns a job needs, so the
+    shuffle stays narrow.
     """
-    return df.dropDuplicates(RECORD_ID)
+    if not set(RECORD_ID) <= set(df.columns):
+        raise ValueError("records need partition and offset columns")
+    return df.distinct()
 
 
 def keyed_text_records(df: DataFrame) -> DataFrame:
