@@ -35,6 +35,7 @@ from tvaudience.operators.ingest import (
 )
 from tvaudience.operators.viewer_sets import export_sets, import_sets
 from tvaudience.plans import inputs
+from tvaudience.session import materialize
 from tvaudience.sources.topics import distinct_records, read_text_topic, table_path
 
 MINUTE = AudienceSettings()
@@ -197,8 +198,15 @@ def dedup_null_id_passthrough(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def _replayed(spark: SparkSession, tables_dir: str, settings: AudienceSettings) -> DataFrame:
+    """Kept records with the late-data rule applied.
+
+    The kept records are written once to the shared folder: the replay reads
+    them three times (rows, chunk maxima, last record time), and the topic is
+    decoded and shuffled only once.
+    """
     views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir))
-    return aud.replay_windows(views, settings)
+    kept = materialize(spark, aud.kept_records(views, settings), "kept_records")
+    return aud.replay_kept(kept, settings)
 
 
 def audience_report(spark: SparkSession, tables_dir: str, settings: AudienceSettings = MINUTE) -> DataFrame:

@@ -54,3 +54,14 @@ def run_dir(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write an intermediate result as Parquet under the shared folder and read it back.
+
+    Cuts the lineage (a lost executor costs a re-read, not a recomputation)
+    and lets several consumers share one computation of ``df``.
+    """
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
