@@ -44,3 +44,20 @@ def test_matches_duckdb(spark, job, sql, folder):
 def test_audience_records_match(spark, small_dir):
     df = jobs.audience_report_records(spark, small_dir)
     assert_same_rows(df, small_dir, q.AUDIENCE_RECORDS_SQL)
+
+
+def test_reach_rollup_within_five_percent(spark, small_dir):
+    from tests.compare import duckdb_frame, spark_frame
+
+    got = spark_frame(jobs.channel_reach_rollup(spark, small_dir))
+    exact = {}
+    for grain, size in [("hour", 3_600_000), ("day", 86_400_000)]:
+        sql = q.DISTINCT_VIEWERS_PER_MINUTE_SQL.replace("60000", str(size)).replace(
+            "count(DISTINCT mac) + max(CASE WHEN mac IS NULL THEN 1 ELSE 0 END)", "count(DISTINCT mac)"
+        )
+        for r in duckdb_frame(small_dir, sql).itertuples():
+            exact[(r.channel, grain, r.window_start)] = r.audience
+    assert len(got) == len(exact)
+    for r in got.itertuples():
+        want = exact[(r.channel, r.grain, r.window_start.to_pydatetime().replace(tzinfo=None))]
+        assert abs(r.reach_estimate - want) <= 0.05 * want

@@ -170,6 +170,17 @@ def daily_reach_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return aud.approx_viewers(views, DAY_MS, out="reach_estimate")
 
 
+def channel_reach_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated hourly and daily reach per channel, merged from per-minute viewer sketches.
+
+    One pass builds a sketch per channel and minute; hours and days are
+    unions of those sketches, so longer windows never rescan the reports.
+    """
+    views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir))
+    minutes = materialize(spark, aud.viewer_sketches(views, MINUTE.size_ms), "minute_sketches")
+    return aud.reach_rollup(minutes, 3_600_000, "hour").unionByName(aud.reach_rollup(minutes, DAY_MS, "day"))
+
+
 def windowed_view_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewing records per channel and minute, repeats included."""
     views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir))
