@@ -95,3 +95,30 @@ def test_audience_stream_restarts_without_loss_or_repeats(spark, small_dir, tmp_
         )
     )
     assert sorted(map(tuple, both.values.tolist())) == sorted(map(tuple, once.values.tolist()))
+
+
+def test_client_table_compaction_keeps_the_fold(spark, tmp_path):
+    import datetime as dt
+
+    from tvaudience.streaming.client_table import compact, publish_changes, read_current_clients
+
+    table = str(tmp_path / "clients")
+    t = dt.datetime(2026, 11, 2)
+    schema = "key string, offset long, partition int, ts timestamp, deleted boolean, client_id string, mac string"
+    batches = [
+        [("k1", 0, 0, t, False, "A", "k1"), ("k2", 1, 0, t, False, "B", "k2")],
+        [("k1", 2, 0, t, True, None, None), ("k2", 3, 0, t, False, "B2", "k2")],
+        [("k3", 4, 0, t, False, "C", "k3")],
+        [("k1", 5, 0, t, False, "A2", "k1")],
+    ]
+
+    def current():
+        return sorted((r.key, r.client_id) for r in read_current_clients(spark, table).collect())
+
+    for i, rows in enumerate(batches[:3]):
+        publish_changes(spark.createDataFrame(rows, schema), table, i)
+    before = current()
+    compact(spark, table, 1)
+    assert current() == before == [("k2", "B2"), ("k3", "C")]
+    publish_changes(spark.createDataFrame(batches[3], schema), table, 3)
+    assert current() == [("k1", "A2"), ("k2", "B2"), ("k3", "C")]

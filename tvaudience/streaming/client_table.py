@@ -7,6 +7,12 @@ current table is the fold of all published change sets: the latest change per
 key, by log position, with deletes removed.  Writers never rewrite the whole
 table; readers fold only what has been published, so an enrichment batch that
 reads the table sees exactly the changes committed before it started.
+
+:func:`compact` folds the change sets up to a batch into one snapshot folder
+``snapshot=N``; readers then take the newest snapshot plus the change sets
+published after it, so reads stop growing with the number of batches.  The
+change sets a snapshot covers are left in place for the stream's owner to
+expire.
 """
 
 from __future__ import annotations
@@ -45,9 +51,47 @@ def start_client_table(changes: DataFrame, paths: StreamPaths, trigger: Trigger
     )
 
 
+def _exists(table: str) -> bool:
+    return "://" in table or os.path.isdir(table)
+
+
+def _snapshots(spark: SparkSession, table: str) -> list[int]:
+    """Ids of the snapshots written so far (a tiny listing of snapshot folders)."""
+    root = f"{table}/_snapshots"
+    if not _exists(root):
+        return []
+    return sorted(r[0] for r in spark.read.parquet(root).select("snapshot").distinct().collect())
+
+
+def _changes_up_to(spark: SparkSession, table: str, up_to_batch: int | None) -> DataFrame:
+    """The newest snapshot at or before ``up_to_batch`` plus the change sets published after it."""
+    if not _exists(table):
+        return spark.createDataFrame([], CHANGE_SCHEMA)
+    from pyspark.sql import functions as F
+
+    changes = spark.read.schema(CHANGE_SCHEMA).parquet(table)
+    if up_to_batch is not None:
+        changes = changes.filter(F.col(BATCH_COLUMN) <= up_to_batch)
+    snaps = [x for x in _snapshots(spark, table) if up_to_batch is None or x <= up_to_batch]
+    if not snaps:
+        return changes.drop(BATCH_COLUMN)
+    base = spark.read.schema(CHANGE_SCHEMA).parquet(f"{table}/_snapshots/snapshot={snaps[-1]}")
+    return base.unionByName(changes.filter(F.col(BATCH_COLUMN) > snaps[-1]).drop(BATCH_COLUMN))
+
+
 def read_current_clients(spark: SparkSession, table: str) -> DataFrame:
     """The current client table: latest published change per key, deletes removed."""
-    if "://" not in table and not os.path.isdir(table):
-        return spark.createDataFrame([], CHANGE_SCHEMA).drop("deleted")
-    changes = spark.read.schema(CHANGE_SCHEMA).parquet(table).drop(BATCH_COLUMN)
-    return latest_by_key(changes).drop("deleted")
+    return latest_by_key(_changes_up_to(spark, table, None)).drop("deleted")
+
+
+def compact(spark: SparkSession, table: str, up_to_batch: int) -> None:
+    """Fold every change set up to ``up_to_batch`` into snapshot ``up_to_batch``.
+
+    Deletes stay in the snapshot as the latest change of their key, so change
+    sets that precede the snapshot can never revive a deleted key.  Running it
+    again for the same batch rewrites the same snapshot.
+    """
+    folded = latest_by_key(_changes_up_to(spark, table, up_to_batch), keep_deletes=True)
+    folded.select(*CHANGE_SCHEMA.names).write.mode("overwrite").parquet(
+        f"{table}/_snapshots/snapshot={int(up_to_batch)}"
+    )
