@@ -234,3 +234,14 @@ def test_rekey_by_channel(spark):
     df = envelope(spark, [("m1", "x", 1, 0, 0), ("m2", None, 2, 0, 1)]).withColumn("group_id", F.lit("ch"))
     rows = rekey(drop_null_values(df), "group_id").collect()
     assert [(r.key, r.offset) for r in rows] == [("ch", 0)]
+
+
+def test_report_lines_written_keyed_by_channel(spark, tmp_path):
+    from tvaudience.plans.jobs import write_audience_topic
+
+    s = AudienceSettings(60_000, 5_000)
+    report = aud.closed_audience(aud.replay_windows(views(spark, FOUR_WINDOWS), s), s)
+    write_audience_topic(report, str(tmp_path / "audience"))
+    rows = spark.read.parquet(str(tmp_path / "audience")).collect()
+    assert len(rows) == 5
+    assert ("channel1", "Audience for channel: channel1from 0 To 60000is : 1") in [(r.key, r.value) for r in rows]

@@ -36,7 +36,7 @@ from tvaudience.operators.ingest import (
 from tvaudience.operators.viewer_sets import export_sets, import_sets
 from tvaudience.plans import inputs
 from tvaudience.session import materialize
-from tvaudience.sources.topics import distinct_records, read_text_topic, table_path
+from tvaudience.sources.topics import distinct_records, read_text_topic, table_path, write_keyed_text
 
 MINUTE = AudienceSettings()
 HOURLY = AudienceSettings(size_ms=3_600_000, grace_ms=300_000)
@@ -225,6 +225,11 @@ def audience_report(spark: SparkSession, tables_dir: str, settings: AudienceSett
     return aud.closed_audience(_replayed(spark, tables_dir, settings), settings)
 
 
+def write_audience_topic(report: DataFrame, path: str) -> None:
+    """Write each report line once to the audience topic, keyed by channel."""
+    write_keyed_text(report, "channel", "line", path)
+
+
 def audience_report_records(spark: SparkSession, tables_dir: str, settings: AudienceSettings = MINUTE) -> DataFrame:
     """The closed-window audience as typed records with framed Avro values."""
     sid = inputs.writer_id(spark, tables_dir, AUDIENCE_RECORD)

@@ -99,6 +99,13 @@ def write_topic(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.select(*cols).write.mode(mode).partitionBy("partition").parquet(path)
 
 
+def write_keyed_text(df: DataFrame, key: str, value: str, path: str, mode: str = "append") -> None:
+    """Write text records (such as audience report lines keyed by channel) as a topic table."""
+    df.select(F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value")).write.mode(
+        mode
+    ).parquet(path)
+
+
 def topic_record_columns(df: DataFrame, key: str, value: str) -> DataFrame:
     """Envelope of an output topic: the record's key and value with its time and position."""
     return df.select(
