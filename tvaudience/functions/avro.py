@@ -18,7 +18,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 NULLABLE_STRING = "nullable_string"
 STRING = "string"

@@ -22,16 +22,6 @@ def decode_topic(df: DataFrame, fields: Sequence[AvroField], accepted_ids: Seque
     return out.withColumn("deleted", F.col("value").isNull()).drop("value")
 
 
-def decoded_rows(decoded: DataFrame) -> DataFrame:
-    """Rows whose non-null value decodes."""
-    return decoded.filter(~F.col("deleted") & F.col("frame_error").isNull()).drop("frame_error")
-
-
-def changelog_rows(decoded: DataFrame) -> DataFrame:
-    """Rows that change a keyed table: decodable values and deletes (null values)."""
-    return decoded.filter(F.col("frame_error").isNull()).drop("frame_error")
-
-
 def frame_errors(decoded: DataFrame, topic: str) -> DataFrame:
     """Records set aside because their non-null value does not decode."""
     return decoded.filter(F.col("frame_error").isNotNull()).select(

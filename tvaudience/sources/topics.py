@@ -88,11 +88,6 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def keyed_text_records(df: DataFrame) -> DataFrame:
-    """The envelope columns in log-position order of columns, values untouched."""
-    return df.select("partition", "offset", "key", "value", "ts")
-
-
 def write_topic(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a batch of keyed records as envelope Parquet, partitioned by topic partition."""
     cols = [c for c in ["key", "value", "ts", "partition", "offset"] if c in df.columns]
@@ -104,10 +99,3 @@ def write_keyed_text(df: DataFrame, key: str, value: str, path: str, mode: str =
     df.select(F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value")).write.mode(
         mode
     ).parquet(path)
-
-
-def topic_record_columns(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Envelope of an output topic: the record's key and value with its time and position."""
-    return df.select(
-        F.col(key).alias("key"), F.col(value).alias("value"), "ts", "partition", "offset"
-    )
