@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -48,11 +49,21 @@ def shared_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def local_path(path: str) -> str | None:
+    """The local file path of ``path``, or None when it names another file system."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    if re.match(r"^[A-Za-z][A-Za-z0-9+.-]*:", path):
+        return None
+    return path
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job under the shared folder."""
     path = f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
+    local = local_path(path)
+    if local is not None:
+        os.makedirs(local, exist_ok=True)
     return path
 
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tvaudience.session import local_path
+
 RECORD_ID = ["partition", "offset"]
 
 
@@ -43,7 +45,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def _stream_path(path: str) -> str:
     """File streams list a directory; a single file is matched through an exact glob."""
-    if "://" not in path and os.path.isfile(path):
+    local = local_path(path)
+    if local is not None and os.path.isfile(local):
         head, last = path[:-1], path[-1]
         return f"{head}[{last}]"
     return path

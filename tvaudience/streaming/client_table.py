@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tvaudience.operators.changelog import latest_by_key
+from tvaudience.session import local_path
 from tvaudience.streaming.runner import BATCH_COLUMN, StreamPaths, Trigger, start_batch_writer, write_batch
 
 CHANGE_SCHEMA = T.StructType(
@@ -53,7 +54,8 @@ def start_client_table(changes: DataFrame, paths: StreamPaths, trigger: Trigger
 
 
 def _exists(table: str) -> bool:
-    return "://" in table or os.path.isdir(table)
+    local = local_path(table)
+    return local is None or os.path.isdir(local)
 
 
 def _snapshots(spark: SparkSession, table: str) -> list[int]:
