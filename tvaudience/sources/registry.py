@@ -38,28 +38,24 @@ def _record_name(schema: F.Column) -> F.Column:
     return F.get_json_object(schema, "$.name")
 
 
+def _versions(registry: DataFrame, record_name: str) -> DataFrame:
+    return registry.filter(_record_name(F.col("schema")) == record_name)
+
+
 def schema_ids(registry: DataFrame, record_name: str) -> list[int]:
     """All registered ids whose Avro record is named ``record_name``."""
-    rows = (
-        registry.filter(_record_name(F.col("schema")) == record_name)
-        .select("schema_id", "version")
-        .limit(_MAX_VERSIONS + 1)
-        .collect()
-    )
-    if len(rows) > _MAX_VERSIONS:
+    versions = _versions(registry, record_name).select("schema_id")
+    if versions.count() > _MAX_VERSIONS:
         raise ValueError(f"more than {_MAX_VERSIONS} registry versions of {record_name}")
-    return sorted(int(r.schema_id) for r in rows)
+    return sorted(int(r.schema_id) for r in versions.collect())
 
 
 def writer_schema_id(registry: DataFrame, record_name: str) -> int:
     """The id of the latest registered version of a record, used when writing."""
-    rows = (
-        registry.filter(_record_name(F.col("schema")) == record_name)
-        .orderBy(F.col("version").desc(), F.col("schema_id").desc())
-        .select("schema_id")
-        .limit(1)
-        .collect()
+    latest = _versions(registry, record_name).agg(
+        F.max_by("schema_id", F.struct("version", "schema_id")).alias("schema_id")
     )
-    if not rows:
+    found = latest.first().schema_id
+    if found is None:
         raise ValueError(f"record {record_name} is not registered")
-    return int(rows[0].schema_id)
+    return int(found)
