@@ -71,7 +71,8 @@ def varint_bytes(unsigned: Column, max_bytes: int = LONG_VARINT_BYTES) -> Column
     parts = []
     for k in range(max_bytes):
         rest = F.shiftrightunsigned(unsigned, 7 * k)
-        more = F.shiftrightunsigned(unsigned, 7 * (k + 1)) != 0
+        # Shifts by 64 or more wrap on the JVM: past the top bits nothing follows.
+        more = F.shiftrightunsigned(unsigned, 7 * (k + 1)) != 0 if 7 * (k + 1) < 64 else F.lit(False)
         group = rest.bitwiseAND(127).bitwiseOR(F.when(more, 128).otherwise(0))
         piece = _byte(group)
         parts.append(piece if k == 0 else F.when(rest != 0, piece).otherwise(empty))
