@@ -135,10 +135,18 @@ def enrich_viewing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_events_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Viewing records tagged with the client version current at their own record time."""
-    events = distinct_records(inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)))
+    """Viewing records tagged with the client version current at their own record time.
+
+    The as-of join reads its events and changes twice each (rows and bucket
+    lists); both are decoded once and written to the shared folder first.
+    """
+    events = distinct_records(
+        inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)).select("partition", "offset", "key", "ts", "mac")
+    )
     changes = inputs.client_changes(inputs.decoded_clients(spark, tables_dir))
-    return enrich_as_of(events, changes)
+    return enrich_as_of(
+        materialize(spark, events, "as_of_events"), materialize(spark, changes, "as_of_changes")
+    )
 
 
 def enrich_viewing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
