@@ -122,3 +122,26 @@ def test_client_table_compaction_keeps_the_fold(spark, tmp_path):
     assert current() == before == [("k2", "B2"), ("k3", "C")]
     publish_changes(spark.createDataFrame(batches[3], schema), table, 3)
     assert current() == [("k1", "A2"), ("k2", "B2"), ("k3", "C")]
+
+
+def test_client_table_stream_compacts_as_it_goes(spark, odd_dir, tmp_path):
+    from tvaudience.plans import inputs
+    from tvaudience.streaming.client_table import read_current_clients, start_client_table
+    from tvaudience.streaming.runner import await_all
+
+    src = pq.read_table(os.path.join(odd_dir, "tv_client_avro.parquet"))
+    topic = tmp_path / "topic"
+    topic.mkdir()
+    step = src.num_rows // 4 + 1
+    for k in range(4):
+        pq.write_table(src.slice(k * step, step), topic / f"part-{k}.parquet")
+    ids = inputs.registry_ids(spark, odd_dir, "Client")
+    from tvaudience.operators.decode import CLIENT_FIELDS, decode_topic
+    from tvaudience.sources.topics import BINARY_ENVELOPE, read_topic
+
+    changes = inputs.client_changes(decode_topic(read_topic(spark, str(topic), BINARY_ENVELOPE, True, 1), CLIENT_FIELDS, ids))
+    paths = StreamPaths(output=str(tmp_path / "table"), checkpoint=str(tmp_path / "ck"))
+    await_all(start_client_table(changes, paths, compact_every=2))
+    assert sorted(os.listdir(tmp_path / "table" / "_snapshots")) == ["snapshot=1", "snapshot=3"]
+    got = read_current_clients(spark, paths.output).select("key", "client_id", "mac", "ts", "partition", "offset")
+    assert_same_rows(got, odd_dir, q.CURRENT_CLIENTS_SQL)

@@ -46,11 +46,28 @@ def publish_changes(changes: DataFrame, table: str, batch_id: int) -> None:
     write_batch(folded.select(*CHANGE_SCHEMA.names), table, batch_id)
 
 
-def start_client_table(changes: DataFrame, paths: StreamPaths, trigger: Trigger = Trigger(), name: str | None = None):
-    """Stream client changes (key, offset, partition, ts, deleted, client_id, mac) into a published table."""
-    return start_batch_writer(
-        changes, paths, lambda batch, batch_id: publish_changes(batch, paths.output, batch_id), trigger, name=name
-    )
+def start_client_table(
+    changes: DataFrame,
+    paths: StreamPaths,
+    trigger: Trigger = Trigger(),
+    name: str | None = None,
+    compact_every: int | None = None,
+):
+    """Stream client changes (key, offset, partition, ts, deleted, client_id, mac) into a published table.
+
+    With ``compact_every``, every that many micro-batches the published
+    change sets are folded into a snapshot right after the batch publishes,
+    so readers keep folding a bounded number of change sets.
+    """
+    if compact_every is not None and compact_every <= 0:
+        raise ValueError("compact_every must be positive")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        publish_changes(batch, paths.output, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact(batch.sparkSession, paths.output, batch_id)
+
+    return start_batch_writer(changes, paths, handle, trigger, name=name)
 
 
 def _exists(table: str) -> bool:
