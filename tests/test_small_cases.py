@@ -245,3 +245,12 @@ def test_report_lines_written_keyed_by_channel(spark, tmp_path):
     rows = spark.read.parquet(str(tmp_path / "audience")).collect()
     assert len(rows) == 5
     assert ("channel1", "Audience for channel: channel1from 0 To 60000is : 1") in [(r.key, r.value) for r in rows]
+
+
+def test_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path):
+    from tvaudience.__main__ import available_jobs, main
+
+    names = available_jobs()
+    assert {"audience_report", "audience_report_stream", "current_clients"} <= set(names)
+    main(["daily_channel_reach", small_dir, str(tmp_path / "reach")])
+    assert spark.read.parquet(str(tmp_path / "reach")).count() > 0
