@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tvaudience.llm.rows import WHITE_SPACE, keep_ids, text_or_empty
+from tvaudience.llm.rows import keep_ids, single_spaced
 
 
 def content_hash(text: Column) -> Column:
@@ -36,7 +36,7 @@ def exact_duplicates(
     any id has a null ``keep_id`` and its rows stay.  Other columns are not read.
     """
     texts = docs.select(
-        F.col(id_col).alias("id"), F.regexp_replace(text_or_empty(text_col), WHITE_SPACE, " ").alias("body")
+        F.col(id_col).alias("id"), single_spaced(text_col).alias("body")
     )
     groups = (
         texts.groupBy(hash_of(F.col("body")).alias("hash"), "body")

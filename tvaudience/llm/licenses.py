@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tvaudience.llm.rows import text_or_empty
+from tvaudience.llm.rows import text_or_empty, word_count
 
 #: Phrases that must stand word for word, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -35,14 +35,13 @@ NOTICES = {
 MERGE_WORDS = 2
 MIN_COVER = 0.75
 
-_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: What stands between words, unless it already is one space.
+_BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]{2,}|[\x00-\x1F\x21-\x2F\x3A-\x60\x7B-\x7F]"
 
 
-def document_words(text: Column) -> Column:
-    """Runs of digits, letters and non-ASCII characters, with A to Z in lower case."""
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    spaced = F.trim(F.regexp_replace(F.translate(text, upper, upper.lower()), _BETWEEN_WORDS, " "))
-    return F.when(spaced == "", F.array().cast("array<string>")).otherwise(F.split(spaced, " "))
+def spaced_words(text_col: str) -> Column:
+    """The text's runs of digits, letters and non-ASCII characters in lower case, one space between them."""
+    return F.trim(F.regexp_replace(F.lower(text_or_empty(text_col)), _BETWEEN_WORDS, " "))
 
 
 def _notice_places(spark: SparkSession) -> DataFrame:
@@ -57,8 +56,7 @@ def _notice_places(spark: SparkSession) -> DataFrame:
 
 def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per span: id, ``label``, ``exact``, ``start`` (a word position) and ``cover`` (0 to 1)."""
-    words = document_words(text_or_empty(text_col))
-    listed = docs.select(F.col(id_col).alias("id"), words.alias("words"))
+    listed = docs.select(F.col(id_col).alias("id"), F.split(spaced_words(text_col), " ").alias("words"))
     pairs = listed.where("size(words) > 1").select(
         "id", F.posexplode(F.arrays_zip("words", F.expr("slice(words, 2, size(words))").alias("after"))).alias("position", "pair")
     ).select("id", "position", F.col("pair.words").alias("word"), F.col("pair.after").alias("next")).where("next is not null")
@@ -101,7 +99,7 @@ def scan_licenses(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         joined(F.collect_set(F.when(F.col("cover") >= MIN_COVER, F.col("label")))).alias("labels"),
         F.max("cover").alias("score"),
     )
-    counted = docs.select(F.col(id_col).alias("id"), F.size(document_words(text_or_empty(text_col))).cast("long").alias("n_words"))
+    counted = docs.select(F.col(id_col).alias("id"), word_count(spaced_words(text_col)).alias("n_words"))
     return counted.join(found, "id", "left").select(
         F.col("id").alias(id_col), "n_words", F.coalesce("n_base", F.lit(0)).cast("long").alias("n_base"), "first_word", "last_word",
         F.coalesce("base_labels", F.lit("")).alias("base_labels"), F.coalesce("labels", F.lit("")).alias("labels"),

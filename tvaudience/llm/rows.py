@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: White space that is not already a single space, so that plain text is hardly touched.
+WIDE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
 def text_or_empty(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
+def single_spaced(text_col: str) -> Column:
+    """The text (null: empty) with each run of white space as one space."""
+    return F.regexp_replace(text_or_empty(text_col), WIDE_SPACE, " ")
+
+
 def one_spaced(text_col: str) -> Column:
-    """The text (null: empty) with each run of white space as one space, none at the ends."""
-    return F.trim(F.regexp_replace(text_or_empty(text_col), WHITE_SPACE, " "))
+    """The text as in ``single_spaced``, without spaces at the ends."""
+    return F.trim(single_spaced(text_col))
 
 
 def word_count(spaced: Column) -> Column:

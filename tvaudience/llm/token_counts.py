@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import math
+import re
 from collections import Counter
 from collections.abc import Iterator
 
@@ -26,7 +27,6 @@ from pyspark.sql import functions as F
 
 #: How the vocabulary's texts are split into pre-tokens.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CHUNK = 1 << 18
 #: Trie nodes after which a task starts a new trie; bounds its memory.
 _NODES = 600_000
 
@@ -93,20 +93,19 @@ class Trie:
         return tokens[node]
 
 
-def _pieces_of(text: str) -> Iterator[str]:
-    """The text in parts that end before white space, so that no pre-token is cut."""
-    start = 0
-    while len(text) - start > _CHUNK:
-        cut = _SAFE_CUT.search(text, start + _CHUNK)
-        if cut is None:
-            break
-        yield text[start : cut.start() + 1]
-        start = cut.start() + 1
-    yield text[start:]
+def _parts(text: str) -> list[str]:
+    """The text cut before each single space that stands between other characters.
+
+    A pre-token never reaches over such a place, so parts can be split one by one
+    and remembered.  A text with white space beside a space stays whole.
+    """
+    if _WIDE_SPACE.search(text):
+        return [text]
+    first, *rest = text.split(" ")
+    return [first, *(" " + part for part in rest)]
 
 
-#: Between a letter and a single space that a letter follows, pre-tokens always end.
-_SAFE_CUT = regex.compile(r"\p{L}(?= \p{L})")
+_WIDE_SPACE = re.compile(r"^\s| \s|\s | $")
 
 
 def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -125,12 +124,15 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
         for texts in batches:
             found = np.zeros((len(texts), 2), np.int64)
             for row, text in enumerate(texts):
-                for part in _pieces_of(text or ""):
-                    for word, times in Counter(split(part)).items():
-                        tokens = known.get(word)
-                        if tokens is None:
-                            tokens = known[word] = trie.count(word.encode("utf-8", "surrogatepass"))
-                        found[row] += times * tokens, times
+                tokens = pretokens = 0
+                for part, times in Counter(_parts(text or "")).items():
+                    counts = known.get(part)
+                    if counts is None:
+                        words = split(part)
+                        counts = known[part] = sum(trie.count(w.encode("utf-8", "surrogatepass")) for w in words), len(words)
+                    tokens += times * counts[0]
+                    pretokens += times * counts[1]
+                found[row] = tokens, pretokens
                 if len(trie.score) > _NODES:
                     known.clear()
                     trie.clear()
