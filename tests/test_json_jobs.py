@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -173,7 +174,7 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, tmp_path):
     folder.mkdir()
     topic = folder / "tv_event_json.parquet"
     topic.mkdir()
-    os.link(os.path.join(tables, "avro_schemas.parquet"), folder / "avro_schemas.parquet")
+    shutil.copy(os.path.join(tables, "avro_schemas.parquet"), folder / "avro_schemas.parquet")
     half = src.num_rows // 2
     pq.write_table(src.slice(0, half), topic / "part-0.parquet")
     paths = StreamPaths(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))

@@ -190,7 +190,8 @@ def decode_frames(
     computed = F.lit(0).cast("long")
     for k in range(4):
         computed = computed.bitwiseOR(F.shiftleft(_byte_at(lat, n, F.lit(2 + k)), 8 * (3 - k)))
-    sid = sid.otherwise(computed).cast("int")
+    # An id is four signed bytes, so the upper half of the unsigned range is negative.
+    sid = sid.otherwise(F.when(computed < 1 << 31, computed).otherwise(computed - (1 << 32))).cast("int")
     magic_ok = v.substr(1, 1) == F.lit(bytearray(b"\x00"))
     known_now = sid.isin(ids) if ids else F.lit(False)
     out = bind_columns(
@@ -219,18 +220,18 @@ def decode_frames(
         if field.kind == LONG:
             out = bind_columns(out, {value_col: _unzigzag(raw), next_col: (at + size).cast("int")})
             continue
-        out = bind_columns(out, {names["len"]: _unzigzag(raw).cast("int"), names["st"]: (at + size).cast("int")})
+        out = bind_columns(out, {names["len"]: _unzigzag(raw), names["st"]: (at + size).cast("int")})
         length, start = F.col(names["len"]), F.col(names["st"])
-        complete = (length >= 0) & (start + length - 1 <= n)
+        complete = (length >= 0) & (length <= n - start + 1)
         if field.kind == NULLABLE_STRING:
             complete = complete & (F.col(names["u"]) == 1)
-        out = bind_columns(out, {names["t"]: F.when(complete, v.substr(start, length).cast("string"))})
+        out = bind_columns(out, {names["t"]: F.when(complete, v.substr(start, length.try_cast("int")).cast("string"))})
         text = F.col(names["t"])
         good = F.is_valid_utf8(text)
         end = F.when(good, start + length)
         if field.kind == NULLABLE_STRING:
             end = F.when(F.col(names["u"]) == 0, p + 1).otherwise(end)
-        out = bind_columns(out, {value_col: F.when(good, text), next_col: end.cast("int")})
+        out = bind_columns(out, {value_col: F.when(good, text), next_col: end.try_cast("int")})
     body_ok = F.col(f"__p{len(fields)}").isNotNull()
     reason = (
         F.when(v.isNull(), F.lit(None).cast("string"))

@@ -17,25 +17,14 @@ EVENT_AVRO = "tv_event_avro"
 CLIENT_AVRO = "tv_client_avro"
 
 
-# Registered schemas never change meaning, so a lookup is kept for the life of the session.
-_LOOKUPS: dict[tuple, object] = {}
-
-
-def _cached(spark: SparkSession, kind: str, tables_dir: str, record: str, fetch):
-    key = (spark.sparkContext.applicationId, kind, tables_dir, record)
-    if key not in _LOOKUPS:
-        _LOOKUPS[key] = fetch(read_registry_from(spark, tables_dir), record)
-    return _LOOKUPS[key]
-
-
 def registry_ids(spark: SparkSession, tables_dir: str, record: str) -> list[int]:
-    """Schema ids registered for a record name."""
-    return list(_cached(spark, "ids", tables_dir, record, schema_ids))
+    """Schema ids registered for a record name when the job starts."""
+    return schema_ids(read_registry_from(spark, tables_dir), record)
 
 
 def writer_id(spark: SparkSession, tables_dir: str, record: str) -> int:
     """Schema id to write a record with: its latest registered version."""
-    return int(_cached(spark, "writer", tables_dir, record, writer_schema_id))
+    return writer_schema_id(read_registry_from(spark, tables_dir), record)
 
 
 def decoded_viewing(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:

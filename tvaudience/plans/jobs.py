@@ -80,14 +80,14 @@ def ingest_viewing_events_batch(spark: SparkSession, tables_dir: str) -> DataFra
     """Valid viewing reports as typed records keyed by MAC with framed Avro values."""
     sid = inputs.writer_id(spark, tables_dir, VIEWING_RECORD)
     valid = valid_records(inputs.parsed_viewing_json(spark, tables_dir))
-    return distinct_records(viewing_records(valid, sid))
+    return viewing_records(distinct_records(valid.select("partition", "offset", "ts", "group_id", "mac")), sid)
 
 
 def ingest_client_records_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid client records under the producer's key with framed Avro values."""
     sid = inputs.writer_id(spark, tables_dir, CLIENT_RECORD)
     valid = valid_records(inputs.parsed_client_json(spark, tables_dir))
-    return distinct_records(client_records(valid, sid))
+    return client_records(distinct_records(valid.select("partition", "offset", "key", "ts", "client_id", "mac")), sid)
 
 
 def filter_inactive_devices(spark: SparkSession, tables_dir: str, inactivity_ms: int = 600_000) -> DataFrame:
@@ -129,9 +129,31 @@ def current_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_viewing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewing records tagged with the client currently owning their box."""
     sid = inputs.writer_id(spark, tables_dir, ENRICHED_RECORD)
-    events = distinct_records(inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)))
+    views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir))
+    events = distinct_records(views.select("partition", "offset", "key", "ts", "mac"))
+    return with_enriched_value(enrich(events, _client_table(spark, tables_dir)), sid)
+
+
+def _client_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current clients, written first: only a join with stored rows can split a busy box over tasks."""
     clients = latest_by_key(inputs.client_changes(inputs.decoded_clients(spark, tables_dir)))
-    return with_enriched_value(enrich(events, clients), sid)
+    return materialize(spark, clients, "client_table")
+
+
+def client_channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct client accounts and boxes per channel and UTC day, of boxes that a client owns.
+
+    Reports are folded to one row per channel, day and box before the join.
+    """
+    views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)).where("key is not null and group_id is not null and mac is not null")
+    day = F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(DAY_MS))
+    boxes = views.select("group_id", day.alias("day_start"), "mac").distinct()
+    owners = _client_table(spark, tables_dir).where("client_id is not null").select(F.col("key").alias("mac"), "client_id")
+    return (
+        boxes.join(owners, "mac")
+        .groupBy(F.col("group_id").alias("channel"), "day_start")
+        .agg(F.count_distinct("client_id").alias("clients"), F.count(F.lit(1)).alias("boxes"))
+    )
 
 
 def enrich_events_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +175,7 @@ def enrich_viewing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw JSON viewing reports tagged with their client, straight from both raw topics."""
     events = distinct_records(valid_records(inputs.parsed_viewing_json(spark, tables_dir)))
     clients = valid_records(inputs.parsed_client_json(spark, tables_dir)).withColumn("deleted", F.lit(False))
-    table = latest_by_key(clients)
+    table = materialize(spark, latest_by_key(clients), "client_table")
     return enrich(events, table, require_key=False).select("partition", "offset", "ts", "client_mac", "iptv_mac", "client_id")
 
 
@@ -233,6 +255,11 @@ def audience_report(spark: SparkSession, tables_dir: str, settings: AudienceSett
     return aud.closed_audience(_replayed(spark, tables_dir, settings), settings)
 
 
+def audience_share(spark: SparkSession, tables_dir: str, settings: AudienceSettings = MINUTE) -> DataFrame:
+    """Each channel's share of all active boxes per closed window."""
+    return aud.audience_share(_replayed(spark, tables_dir, settings), settings)
+
+
 def write_audience_topic(report: DataFrame, path: str) -> None:
     """Write each report line once to the audience topic, keyed by channel."""
     write_keyed_text(report, "channel", "line", path)

@@ -58,6 +58,17 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def written_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` that a writer has completed, on any file system; none if it is missing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(root):
+        return []
+    found = [entry.getPath() for entry in files.listStatus(root) if entry.isDirectory()]
+    return sorted(p.getName() for p in found if files.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job under the shared folder."""
     path = f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"

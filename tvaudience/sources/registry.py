@@ -2,8 +2,7 @@
 
 The registry is a handful of schema versions that does not grow with the data.
 Looking ids up is metadata work, like a registry client call, so the few
-matching ids are fetched once to the driver and used as literals; the lookup
-fails loudly if the registry is unexpectedly large.
+matching ids are fetched to the driver and used as literals.
 """
 
 from __future__ import annotations
@@ -23,8 +22,6 @@ REGISTRY_SCHEMA = T.StructType(
     ]
 )
 
-_MAX_VERSIONS = 10_000
-
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
@@ -45,8 +42,6 @@ def _versions(registry: DataFrame, record_name: str) -> DataFrame:
 def schema_ids(registry: DataFrame, record_name: str) -> list[int]:
     """All registered ids whose Avro record is named ``record_name``."""
     versions = _versions(registry, record_name).select("schema_id")
-    if versions.count() > _MAX_VERSIONS:
-        raise ValueError(f"more than {_MAX_VERSIONS} registry versions of {record_name}")
     return sorted(int(r.schema_id) for r in versions.collect())
 
 

@@ -17,15 +17,12 @@ expire.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tvaudience.operators.changelog import latest_by_key
-from tvaudience.session import local_path
-from tvaudience.streaming.runner import BATCH_COLUMN, StreamPaths, Trigger, start_batch_writer, write_batch
+from tvaudience.session import written_folders
+from tvaudience.streaming.runner import BATCH_COLUMN, StreamPaths, Trigger, batch_folder, start_batch_writer, write_batch
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -41,7 +38,13 @@ CHANGE_SCHEMA = T.StructType(
 
 
 def publish_changes(changes: DataFrame, table: str, batch_id: int) -> None:
-    """Publish one micro-batch of client changes as its folded change set."""
+    """Publish one micro-batch of client changes as its folded change set.
+
+    A replayed micro-batch holds the same changes, so a set that was written
+    completely stays as it is and readers never miss it.
+    """
+    if batch_id in _complete(changes.sparkSession, table, BATCH_COLUMN):
+        return
     folded = latest_by_key(changes.select(*CHANGE_SCHEMA.names), keep_deletes=True)
     write_batch(folded.select(*CHANGE_SCHEMA.names), table, batch_id)
 
@@ -70,31 +73,26 @@ def start_client_table(
     return start_batch_writer(changes, paths, handle, trigger, name=name)
 
 
-def _exists(table: str) -> bool:
-    local = local_path(table)
-    return local is None or os.path.isdir(local)
-
-
-def _snapshots(spark: SparkSession, table: str) -> list[int]:
-    """Ids of the snapshots written so far (a tiny listing of snapshot folders)."""
-    root = f"{table}/_snapshots"
-    if not _exists(root):
-        return []
-    return sorted(r[0] for r in spark.read.parquet(root).select("snapshot").distinct().collect())
+def _complete(spark: SparkSession, folder: str, column: str) -> list[int]:
+    """Numbers of the completely written folders ``column=N`` in ``folder``."""
+    names = (name.partition("=") for name in written_folders(spark, folder))
+    return sorted(int(number) for found, _, number in names if found == column)
 
 
 def _changes_up_to(spark: SparkSession, table: str, up_to_batch: int | None) -> DataFrame:
-    """The newest snapshot at or before ``up_to_batch`` plus the change sets published after it."""
-    if not _exists(table):
+    """The newest snapshot at or before ``up_to_batch`` plus the change sets published after it.
+
+    Folders that are still being written are left out, so a reader never sees
+    a part of a snapshot or of a change set.
+    """
+    within = lambda number: up_to_batch is None or number <= up_to_batch
+    snapshots = [n for n in _complete(spark, f"{table}/_snapshots", "snapshot") if within(n)]
+    after = snapshots[-1] if snapshots else -1
+    folders = [f"{table}/_snapshots/snapshot={after}"] if snapshots else []
+    folders += [batch_folder(table, n) for n in _complete(spark, table, BATCH_COLUMN) if within(n) and n > after]
+    if not folders:
         return spark.createDataFrame([], CHANGE_SCHEMA)
-    changes = spark.read.schema(CHANGE_SCHEMA).parquet(table)
-    if up_to_batch is not None:
-        changes = changes.filter(F.col(BATCH_COLUMN) <= up_to_batch)
-    snaps = [x for x in _snapshots(spark, table) if up_to_batch is None or x <= up_to_batch]
-    if not snaps:
-        return changes.drop(BATCH_COLUMN)
-    base = spark.read.schema(CHANGE_SCHEMA).parquet(f"{table}/_snapshots/snapshot={snaps[-1]}")
-    return base.unionByName(changes.filter(F.col(BATCH_COLUMN) > snaps[-1]).drop(BATCH_COLUMN))
+    return spark.read.schema(CHANGE_SCHEMA).parquet(*folders)
 
 
 def read_current_clients(spark: SparkSession, table: str) -> DataFrame:
@@ -107,8 +105,10 @@ def compact(spark: SparkSession, table: str, up_to_batch: int) -> None:
 
     Deletes stay in the snapshot as the latest change of their key, so change
     sets that precede the snapshot can never revive a deleted key.  Running it
-    again for the same batch rewrites the same snapshot.
+    again for the same batch leaves a complete snapshot as it is.
     """
+    if up_to_batch in _complete(spark, f"{table}/_snapshots", "snapshot"):
+        return
     folded = latest_by_key(_changes_up_to(spark, table, up_to_batch), keep_deletes=True)
     folded.select(*CHANGE_SCHEMA.names).write.mode("overwrite").parquet(
         f"{table}/_snapshots/snapshot={int(up_to_batch)}"
