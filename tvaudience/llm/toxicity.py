@@ -36,6 +36,7 @@ JOIN_COST = 1.0
 TRAINING_ROWS = 12_000
 FEATURES = 300
 PREFIXES = (3, 4, 5, 6)
+EMPTY_WEIGHT = 0.1
 REJECT_FROM = 0.7
 
 _LETTERS = 27  # 0 for the end of a word, 1 to 26 for a to z
@@ -160,6 +161,7 @@ def fit_weights(rows: list[np.ndarray], toxic: np.ndarray, features: int, steps:
     """Logistic regression with a small penalty, by gradient steps with momentum.
 
     Toxic documents are rare, so each weighs the square root of their odds more.
+    A text without any feature counts as a clean example of weight ``EMPTY_WEIGHT``.
     """
     x = np.zeros((len(rows), features), np.float32)
     for i, on in enumerate(rows):
@@ -172,7 +174,7 @@ def fit_weights(rows: list[np.ndarray], toxic: np.ndarray, features: int, steps:
     for _ in range(steps):
         off = 1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30))) - toxic
         off *= weight
-        vw, vb = 0.9 * vw - 2 * (x.T @ off + 1e-5 * w), 0.9 * vb - 2 * off.sum()
+        vw, vb = 0.9 * vw - 2 * (x.T @ off + 1e-5 * w), 0.9 * vb - 2 * (off.sum() + EMPTY_WEIGHT / (1 + math.exp(-b)))
         w, b = w + vw, b + vb
     return w, float(b)
 
