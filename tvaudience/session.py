@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import os
 import re
 import tempfile
@@ -78,12 +80,26 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this process made, on whatever file system, when the process ends."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+
+    def remove() -> None:
+        with contextlib.suppress(Exception):  # the JVM may have ended first
+            folder = jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(conf).delete(folder, True)
+
+    atexit.register(remove)
+
+
 def materialize(spark: SparkSession, df, name: str):
     """Write an intermediate result as Parquet under the shared folder and read it back.
 
     Cuts the lineage (a lost executor costs a re-read, not a recomputation)
-    and lets several consumers share one computation of ``df``.
+    and lets several consumers share one computation of ``df``.  The folder is
+    removed when the Python process that made it ends.
     """
     path = run_dir(spark, name)
+    _remove_at_exit(spark, path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
