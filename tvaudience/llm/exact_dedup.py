@@ -38,18 +38,21 @@ def exact_duplicates(
     texts = docs.select(
         F.col(id_col).alias("id"), single_spaced(text_col).alias("body")
     )
+    # As a struct the join key is never null, so Spark adds no null filters that would hash every text again.
+    key = F.struct("hash", "sha").alias("key")
     groups = (
         texts.groupBy(hash_of(F.col("body")).alias("hash"), "body")
         .agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .select("hash", F.sha2("body", 256).alias("sha"), "keep_id", "group_size")
+        .select(key, "keep_id", "group_size")
     )
-    members = texts.select("id", hash_of(F.col("body")).alias("hash"), F.sha2("body", 256).alias("sha"))
-    return members.join(groups, ["hash", "sha"]).select(
+    members = texts.select("id", hash_of(F.col("body")).alias("hash"), F.sha2("body", 256).alias("sha")).select("id", key)
+    return members.join(groups, "key").select(
         F.col("id").alias(id_col),
         "keep_id",
         "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.col("sha").alias("text_sha256"),
+        F.col("key.sha").alias("text_sha256"),
     )
 
 
