@@ -12,7 +12,7 @@ from tvaudience.functions.avro import NULLABLE_STRING, AvroField, decode_frames,
 from tvaudience.operators import audience as aud
 from tvaudience.operators.changelog import latest_by_key
 from tvaudience.operators.dedup import first_per_window
-from tvaudience.operators.enrich import enrich, enrich_as_of
+from tvaudience.operators.enrich import client_versions, enrich, enrich_as_of
 from tvaudience.operators.ingest import CLIENT_JSON, VIEWING_JSON, client_records, parse_json_records, viewing_records
 from tvaudience.operators.viewer_sets import import_sets
 
@@ -209,7 +209,7 @@ def test_as_of_join_sees_version_at_record_time(spark):
         [(0, i, "k", at(t), "m1") for i, t in enumerate([5, 10, 25, 35, 45, 7200])],
         "partition int, offset long, key string, ts timestamp, mac string",
     )
-    got = {r.offset: r.client_id for r in enrich_as_of(events, changes, bucket_ms=15_000).collect()}
+    got = {r.offset: r.client_id for r in enrich_as_of(events, client_versions(changes)).collect()}
     assert got == {1: "A", 2: "B2", 4: "C", 5: "C"}
 
 
@@ -237,11 +237,11 @@ def test_rekey_by_channel(spark):
 
 
 def test_report_lines_written_keyed_by_channel(spark, tmp_path):
-    from tvaudience.plans.jobs import write_audience_topic
+    from tvaudience.sources.topics import written_topic
 
     s = AudienceSettings(60_000, 5_000)
     report = aud.closed_audience(aud.replay_windows(views(spark, FOUR_WINDOWS), s), s)
-    write_audience_topic(report, str(tmp_path / "audience"))
+    written_topic(spark, report.withColumnsRenamed({"channel": "key", "line": "value"}), str(tmp_path / "audience"), "lines")
     rows = spark.read.parquet(str(tmp_path / "audience")).collect()
     assert len(rows) == 5
     assert ("channel1", "Audience for channel: channel1from 0 To 60000is : 1") in [(r.key, r.value) for r in rows]

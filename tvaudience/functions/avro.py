@@ -1,9 +1,8 @@
 """Framed Avro values as Spark column expressions.
 
 A framed value is one magic byte ``0x00``, a 4-byte big-endian schema id and
-the Avro binary body of a flat record.  The records used here have three field
-kinds: nullable strings (union ``["null", "string"]``), plain strings and
-longs.  Strings are a zigzag varint byte length followed by UTF-8 bytes; a
+the Avro binary body of a flat record.  The records used here have strings and
+longs, either plain or nullable (a union of null and the type).  Strings are a zigzag varint byte length followed by UTF-8 bytes; a
 union is a zigzag varint branch index followed by the branch value.
 
 Everything is built from built-in functions (``hex``, ``conv``, ``substr``,
@@ -22,7 +21,9 @@ from pyspark.sql import functions as F
 NULLABLE_STRING = "nullable_string"
 STRING = "string"
 LONG = "long"
-FIELD_KINDS = (NULLABLE_STRING, STRING, LONG)
+NULLABLE_LONG = "nullable_long"
+FIELD_KINDS = (NULLABLE_STRING, STRING, LONG, NULLABLE_LONG)
+_NULLABLE = (NULLABLE_STRING, NULLABLE_LONG)
 
 # Varint limits of the Avro spec: an int takes at most 5 bytes, a long 10.
 INT_VARINT_BYTES = 5
@@ -97,7 +98,17 @@ def encode_long(value: Column) -> Column:
     return varint_bytes(zigzag(value), LONG_VARINT_BYTES)
 
 
-_ENCODERS = {NULLABLE_STRING: encode_nullable_string, STRING: encode_string, LONG: encode_long}
+def encode_nullable_long(value: Column) -> Column:
+    """Avro union ``["null", "long"]``."""
+    return F.when(value.isNull(), F.lit(bytearray(b"\x00"))).otherwise(F.concat(F.lit(bytearray(b"\x02")), encode_long(value)))
+
+
+_ENCODERS = {
+    NULLABLE_STRING: encode_nullable_string,
+    STRING: encode_string,
+    LONG: encode_long,
+    NULLABLE_LONG: encode_nullable_long,
+}
 
 
 def encode_record(fields: Sequence[AvroField], values: Sequence[Column]) -> Column:
@@ -201,13 +212,13 @@ def decode_frames(
     temps = ["__lat", "__n", "__sid", "__magic", "__p0"]
     for i, field in enumerate(fields):
         p = F.col(f"__p{i}")
-        lead = 1 if field.kind == NULLABLE_STRING else 0
+        lead = 1 if field.kind in _NULLABLE else 0
         names = {k: f"__{k}{i}" for k in ("u", "b", "r", "z", "len", "st", "t", "f")}
         value_col, next_col = names["f"], f"__p{i + 1}"
         temps += list(names.values()) + [next_col]
         at = p + lead
         stage = {names["b"]: _byte_at(lat, n, at)}
-        if field.kind == NULLABLE_STRING:
+        if field.kind in _NULLABLE:
             branch = v.substr(p, F.lit(1))
             stage[names["u"]] = (
                 F.when(branch == F.lit(bytearray(b"\x02")), F.lit(1))
@@ -215,11 +226,16 @@ def decode_frames(
                 .otherwise(F.lit(-1))
             )
         out = bind_columns(out, stage)
-        max_bytes = LONG_VARINT_BYTES if field.kind == LONG else INT_VARINT_BYTES
+        max_bytes = LONG_VARINT_BYTES if field.kind in (LONG, NULLABLE_LONG) else INT_VARINT_BYTES
         raw, size = _varint(F.col(names["b"]), lat, n, at, max_bytes)
         if field.kind == LONG:
             out = bind_columns(out, {value_col: _unzigzag(raw), next_col: (at + size).cast("int")})
             continue
+        if field.kind == NULLABLE_LONG:
+            union = F.col(names["u"])
+            end = F.when(union == 0, p + 1).when(union == 1, at + size)
+            out = bind_columns(out, {value_col: F.when(union == 1, _unzigzag(raw)), next_col: end.cast("int")})
+            continue
         out = bind_columns(out, {names["len"]: _unzigzag(raw), names["st"]: (at + size).cast("int")})
         length, start = F.col(names["len"]), F.col(names["st"])
         complete = (length >= 0) & (length <= n - start + 1)

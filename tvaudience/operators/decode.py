@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tvaudience.functions.avro import NULLABLE_STRING, AvroField, decode_frames
+from tvaudience.functions.avro import LONG, NULLABLE_LONG, NULLABLE_STRING, AvroField, decode_frames
 
 VIEWING_FIELDS = (AvroField("group_id", NULLABLE_STRING), AvroField("mac", NULLABLE_STRING))
 CLIENT_FIELDS = (AvroField("client_id", NULLABLE_STRING), AvroField("mac", NULLABLE_STRING))
@@ -22,6 +23,28 @@ def decode_topic(df: DataFrame, fields: Sequence[AvroField], accepted_ids: Seque
     return out.withColumn("deleted", F.col("value").isNull()).drop("value")
 
 
+def decode_versions(df: DataFrame, versions: Mapping[int, Sequence[AvroField]], fields: Sequence[AvroField]) -> DataFrame:
+    """Envelope rows decoded with the schema that each was written under.
+
+    ``versions`` has the fields of each schema id in wire order.  Fields are
+    matched by name: those missing from a version are null, those not among
+    ``fields`` are left out.  Null values are dropped; other values that do not
+    decode keep null fields and their ``frame_error``.
+    """
+    envelope = [c for c in df.columns if c != "value"]
+    is_id = {i: F.coalesce(F.col("value").substr(2, 4) == F.lit(bytearray(i.to_bytes(4, "big"))), F.lit(False)) for i in versions}
+    other = df.where(F.col("value").isNotNull() & ~reduce(lambda a, b: a | b, is_id.values()))
+    parts = [(decode_frames(other, (), list(versions)), ())]
+    parts += [(decode_frames(df.where(is_id[i]), written, [i]), written) for i, written in versions.items()]
+
+    def column(field: AvroField, written: Sequence[AvroField]):
+        value = F.col(field.column) if field in written else F.lit(None)
+        return value.cast("long" if field.kind in (LONG, NULLABLE_LONG) else "string").alias(field.column)
+
+    rows = [part.select(*envelope, "schema_id", "frame_error", *(column(f, written) for f in fields)) for part, written in parts]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def frame_errors(decoded: DataFrame, topic: str) -> DataFrame:
     """Records set aside because their non-null value does not decode."""
     return decoded.filter(F.col("frame_error").isNotNull()).select(

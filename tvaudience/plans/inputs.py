@@ -15,6 +15,8 @@ EVENT_JSON = "tv_event_json"
 CLIENT_JSON_TOPIC = "tv_client_json"
 EVENT_AVRO = "tv_event_avro"
 CLIENT_AVRO = "tv_client_avro"
+EVENT_BATCHES = "tv_event_batches"
+EVENT_VERSIONS = "tv_event_versions"
 
 
 def registry_ids(spark: SparkSession, tables_dir: str, record: str) -> list[int]:

@@ -19,13 +19,15 @@ from tvaudience.config import (
     VIEWING_RECORD,
     AudienceSettings,
 )
-from tvaudience.functions.avro import LONG, STRING, AvroField, encode_frame
+from tvaudience.functions.avro import LONG, NULLABLE_LONG, NULLABLE_STRING, STRING, AvroField, encode_frame
+from tvaudience.functions.json_text import NULL_VALUE
 from tvaudience.operators import audience as aud
-from tvaudience.operators.changelog import latest_by_key
-from tvaudience.operators.decode import frame_errors
+from tvaudience.operators.changelog import changes_between, latest_by_key
+from tvaudience.operators.decode import decode_versions, frame_errors
 from tvaudience.operators.dedup import first_per_window
-from tvaudience.operators.enrich import enrich, enrich_as_of, with_enriched_value
+from tvaudience.operators.enrich import client_versions, enrich, enrich_as_of, with_enriched_value
 from tvaudience.operators.ingest import (
+    CLIENT_AVRO,
     client_records,
     drop_inactive,
     error_summary,
@@ -33,10 +35,12 @@ from tvaudience.operators.ingest import (
     valid_records,
     viewing_records,
 )
+from tvaudience.operators.switches import channel_switches as switches_between
 from tvaudience.operators.viewer_sets import export_sets, import_sets
 from tvaudience.plans import inputs
 from tvaudience.session import materialize
-from tvaudience.sources.topics import distinct_records, read_text_topic, table_path, write_keyed_text
+from tvaudience.sources.registry import record_versions
+from tvaudience.sources.topics import distinct_records, read_binary_topic, read_text_topic, table_path, written_topic
 
 MINUTE = AudienceSettings()
 HOURLY = AudienceSettings(size_ms=3_600_000, grace_ms=300_000)
@@ -123,15 +127,56 @@ def current_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
     return latest_by_key(changes).select("key", "client_id", "mac", "ts", "partition", "offset")
 
 
+def repair_client_topic(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """The changes that bring the typed client topic in line with the raw JSON one, deletes included.
+
+    They are written to ``topic`` as keyed Avro records; a delete has a null value.
+    """
+    parsed = inputs.parsed_client_json(spark, tables_dir)
+    usable = parsed.where(F.col("reason").isNull() | (F.col("reason") == NULL_VALUE))
+    raw = usable.select("key", "offset", "partition", F.col("reason").isNotNull().alias("deleted"), "client_id", "mac")
+    typed = inputs.client_changes(inputs.decoded_clients(spark, tables_dir)).drop("ts")
+    changes = changes_between(latest_by_key(raw), latest_by_key(typed), ["client_id", "mac"])
+    frame = encode_frame(inputs.writer_id(spark, tables_dir, CLIENT_RECORD), CLIENT_AVRO, [F.col("client_id"), F.col("mac")])
+    records = changes.withColumn("value", F.when(F.col("change") == "upsert", frame))
+    return written_topic(spark, records, topic, "client_repairs").select("key", "change", "client_id", "mac")
+
+
+VERSIONED_FIELDS = (AvroField("group_id", NULLABLE_STRING), AvroField("mac", NULLABLE_STRING), AvroField("lkp", NULLABLE_LONG))
+
+
+def upgrade_viewing_topic(
+    spark: SparkSession, tables_dir: str, topic: str | None = None, rejects: str | None = None
+) -> DataFrame:
+    """Viewing records of several schema versions, rewritten under the newest one.
+
+    The records go to ``topic`` with their key and time, undecodable ones to
+    ``rejects`` with the reason.
+    """
+    registry = spark.read.parquet(table_path(tables_dir, "viewing_schemas"))
+    versions = record_versions(registry, {"groupId": "group_id"})
+    newest, fields = list(versions.items())[-1]
+    raw = read_binary_topic(spark, table_path(tables_dir, inputs.EVENT_VERSIONS))
+    decoded = materialize(spark, distinct_records(decode_versions(raw, versions, VERSIONED_FIELDS)), "versioned_reports")
+    failed = decoded.where("frame_error is not null")
+    written_topic(spark, failed.select("partition", "offset", "schema_id", F.col("frame_error").alias("reason")), rejects, "upgrade_rejects")
+    upgraded = decoded.where("frame_error is null").select(
+        "partition", "offset", "key", "ts", F.col("schema_id").cast("long").alias("writer_schema_id"), "group_id", "mac", "lkp",
+        encode_frame(newest, fields, [F.col(f.column) for f in fields]).alias("value"),
+    )
+    return written_topic(spark, upgraded, topic, "upgraded_viewing")
+
+
 # ---------------------------------------------------------------- enrichment
 
 
-def enrich_viewing_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Viewing records tagged with the client currently owning their box."""
+def enrich_viewing_events(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
+    """Viewing records tagged with the client currently owning their box, written to ``topic`` under their key."""
     sid = inputs.writer_id(spark, tables_dir, ENRICHED_RECORD)
     views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir))
     events = distinct_records(views.select("partition", "offset", "key", "ts", "mac"))
-    return with_enriched_value(enrich(events, _client_table(spark, tables_dir)), sid)
+    enriched = with_enriched_value(enrich(events, _client_table(spark, tables_dir)), sid)
+    return written_topic(spark, enriched, topic, "enriched_viewing")
 
 
 def _client_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -157,18 +202,12 @@ def client_channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def enrich_events_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Viewing records tagged with the client version current at their own record time.
-
-    The as-of join reads its events and changes twice each (rows and bucket
-    lists); both are decoded once and written to the shared folder first.
-    """
+    """Viewing records tagged with the client version current at their own record time."""
     events = distinct_records(
         inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)).select("partition", "offset", "key", "ts", "mac")
     )
     changes = inputs.client_changes(inputs.decoded_clients(spark, tables_dir))
-    return enrich_as_of(
-        materialize(spark, events, "as_of_events"), materialize(spark, changes, "as_of_changes")
-    )
+    return enrich_as_of(events, materialize(spark, client_versions(changes), "client_versions"))
 
 
 def enrich_viewing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -182,6 +221,12 @@ def enrich_viewing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- audience
 
 
+def channel_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often boxes moved from one channel straight to another, and how many boxes did."""
+    views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)).where("group_id is not null and mac is not null")
+    return switches_between(distinct_records(views.select("partition", "offset", "ts", "group_id", "mac")))
+
+
 def audience_distinct_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct boxes per channel and minute over all decodable records."""
     views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir))
@@ -250,9 +295,13 @@ def _replayed(spark: SparkSession, tables_dir: str, settings: AudienceSettings)
     return aud.replay_kept(kept, settings)
 
 
-def audience_report(spark: SparkSession, tables_dir: str, settings: AudienceSettings = MINUTE) -> DataFrame:
-    """Distinct boxes per channel per closed window, late reports dropped, with report lines."""
-    return aud.closed_audience(_replayed(spark, tables_dir, settings), settings)
+def audience_report(
+    spark: SparkSession, tables_dir: str, settings: AudienceSettings = MINUTE, topic: str | None = None
+) -> DataFrame:
+    """Distinct boxes per channel per closed window, late reports dropped; the lines go to ``topic`` keyed by channel."""
+    report = aud.closed_audience(_replayed(spark, tables_dir, settings), settings)
+    lines = written_topic(spark, report.withColumnsRenamed({"channel": "key", "line": "value"}), topic, "audience_lines")
+    return lines.withColumnsRenamed({"key": "channel", "value": "line"})
 
 
 def audience_share(spark: SparkSession, tables_dir: str, settings: AudienceSettings = MINUTE) -> DataFrame:
@@ -260,13 +309,10 @@ def audience_share(spark: SparkSession, tables_dir: str, settings: AudienceSetti
     return aud.audience_share(_replayed(spark, tables_dir, settings), settings)
 
 
-def write_audience_topic(report: DataFrame, path: str) -> None:
-    """Write each report line once to the audience topic, keyed by channel."""
-    write_keyed_text(report, "channel", "line", path)
-
-
-def audience_report_records(spark: SparkSession, tables_dir: str, settings: AudienceSettings = MINUTE) -> DataFrame:
-    """The closed-window audience as typed records with framed Avro values."""
+def audience_report_records(
+    spark: SparkSession, tables_dir: str, settings: AudienceSettings = MINUTE, topic: str | None = None
+) -> DataFrame:
+    """The closed-window audience as typed records with framed Avro values, written to ``topic`` keyed by channel."""
     sid = inputs.writer_id(spark, tables_dir, AUDIENCE_RECORD)
     report = aud.closed_audience(_replayed(spark, tables_dir, settings), settings)
     recs = report.select(
@@ -275,10 +321,9 @@ def audience_report_records(spark: SparkSession, tables_dir: str, settings: Audi
         F.col("window_start").cast("string").alias("window_start"),
         F.col("window_end").cast("string").alias("window_end"),
     )
-    return recs.withColumn(
-        "value",
-        encode_frame(sid, AUDIENCE_FIELDS, [F.col(f.column) for f in AUDIENCE_FIELDS]),
-    )
+    framed = recs.withColumn("value", encode_frame(sid, AUDIENCE_FIELDS, [F.col(f.column) for f in AUDIENCE_FIELDS]))
+    records = written_topic(spark, framed.withColumnRenamed("channel", "key"), topic, "audience_records")
+    return records.withColumnRenamed("key", "channel")
 
 
 def audience_replay_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

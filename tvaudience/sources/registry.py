@@ -7,10 +7,13 @@ matching ids are fetched to the driver and used as literals.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tvaudience.functions.avro import FIELD_KINDS, AvroField
 from tvaudience.sources.topics import table_path
 
 REGISTRY_SCHEMA = T.StructType(
@@ -54,3 +57,24 @@ def writer_schema_id(registry: DataFrame, record_name: str) -> int:
     if found is None:
         raise ValueError(f"record {record_name} is not registered")
     return int(found)
+
+
+def record_fields(schema: str, columns: dict[str, str]) -> tuple[AvroField, ...]:
+    """The fields of a flat record's Avro schema in wire order, named by ``columns`` where it lists them."""
+    fields = []
+    for field in json.loads(schema)["fields"]:
+        kind = field["type"]
+        if isinstance(kind, list):
+            if len(kind) != 2 or kind[0] != "null":
+                raise ValueError(f"unsupported union {kind} of field {field['name']}")
+            kind = f"nullable_{kind[1]}"
+        if kind not in FIELD_KINDS:
+            raise ValueError(f"unsupported type {kind} of field {field['name']}")
+        fields.append(AvroField(columns.get(field["name"], field["name"]), kind))
+    return tuple(fields)
+
+
+def record_versions(registry: DataFrame, columns: dict[str, str]) -> dict[int, tuple[AvroField, ...]]:
+    """The fields of each schema id in ``registry``, which holds the versions of one record, oldest first."""
+    rows = registry.select("schema_id", "version", "schema").collect()
+    return {int(r.schema_id): record_fields(r.schema, columns) for r in sorted(rows, key=lambda r: (r.version, r.schema_id))}

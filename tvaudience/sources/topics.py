@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tvaudience.session import local_path
+from tvaudience.session import local_path, materialize
 
 RECORD_ID = ["partition", "offset"]
 
@@ -91,14 +91,14 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def write_topic(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a batch of keyed records as envelope Parquet, partitioned by topic partition."""
-    cols = [c for c in ["key", "value", "ts", "partition", "offset"] if c in df.columns]
-    df.select(*cols).write.mode(mode).partitionBy("partition").parquet(path)
+def written_topic(spark: SparkSession, records: DataFrame, topic: str | None, job: str) -> DataFrame:
+    """Write keyed records as a topic table, once, and read them back.
 
-
-def write_keyed_text(df: DataFrame, key: str, value: str, path: str, mode: str = "append") -> None:
-    """Write text records (such as audience report lines keyed by channel) as a topic table."""
-    df.select(F.col(key).cast("string").alias("key"), F.col(value).cast("string").alias("value")).write.mode(
-        mode
-    ).parquet(path)
+    An existing ``topic`` is an error, so a second run neither doubles nor
+    replaces its records.  Without ``topic`` they go to the shared folder until
+    the process ends.
+    """
+    if topic is None:
+        return materialize(spark, records, job)
+    records.write.mode("errorifexists").parquet(topic)
+    return spark.read.parquet(topic)
