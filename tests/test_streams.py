@@ -145,3 +145,15 @@ def test_client_table_stream_compacts_as_it_goes(spark, odd_dir, tmp_path):
     assert sorted(os.listdir(tmp_path / "table" / "_snapshots")) == ["snapshot=1", "snapshot=3"]
     got = read_current_clients(spark, paths.output).select("key", "client_id", "mac", "ts", "partition", "offset")
     assert_same_rows(got, odd_dir, q.CURRENT_CLIENTS_SQL)
+
+
+def test_first_result_of_a_record_stays(spark, tmp_path):
+    from tvaudience.streaming.runner import read_first_written, write_batch
+
+    schema = "partition int, offset long, client_id string"
+    out = str(tmp_path / "enriched")
+    write_batch(spark.createDataFrame([(0, 1, "B"), (0, 2, None)], schema), out, 0)
+    write_batch(spark.createDataFrame([(0, 1, "A"), (0, 2, "A"), (1, 1, "A")], schema), out, 10)
+    write_batch(spark.createDataFrame([(1, 1, "C")], schema), out, 11)
+    got = sorted(tuple(r) for r in read_first_written(spark, out).collect())
+    assert got == [(0, 1, "B"), (0, 2, None), (1, 1, "A")]

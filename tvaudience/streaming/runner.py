@@ -12,9 +12,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tvaudience.session import run_dir
+from tvaudience.sources.topics import RECORD_ID
 
 BATCH_COLUMN = "batch_id"
 
@@ -102,3 +104,14 @@ def read_batches(spark: SparkSession, output: str, schema=None) -> DataFrame:
     """Rows written by a batch writer, without the batch folder column."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(output).drop(BATCH_COLUMN)
+
+
+def read_first_written(spark: SparkSession, output: str) -> DataFrame:
+    """One row per log position of what a batch writer wrote: that of the earliest micro-batch.
+
+    A copy of a record that arrives later may have been given another result.
+    """
+    rows = spark.read.parquet(output)
+    rest = [c for c in rows.columns if c not in (*RECORD_ID, BATCH_COLUMN)]
+    first = rows.groupBy(*RECORD_ID).agg(F.min_by(F.struct(*rest), BATCH_COLUMN).alias("first"))
+    return first.select(*[c if c in RECORD_ID else F.col(f"first.{c}").alias(c) for c in rows.columns if c != BATCH_COLUMN])
