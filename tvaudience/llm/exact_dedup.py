@@ -14,7 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tvaudience.llm.rows import keep_ids, single_spaced
+from tvaudience.llm.rows import keep_rows, single_spaced
 
 
 def content_hash(text: Column) -> Column:
@@ -57,6 +57,9 @@ def exact_duplicates(
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document, that of the smallest id, for each distinct text."""
-    members = exact_duplicates(docs, id_col, text_col)
-    return keep_ids(docs, members.where("kept").select(id_col), id_col)
+    """``docs`` with one document, that of the smallest id, for each distinct text.
+
+    Rows that share an id (or have none) but differ in text all stay.
+    """
+    kept = exact_duplicates(docs, id_col, text_col).where("kept").select(id_col, "text_sha256")
+    return keep_rows(docs, kept, F.col(id_col), F.sha2(single_spaced(text_col), 256))

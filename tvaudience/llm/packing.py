@@ -108,15 +108,19 @@ def pack_documents(
         F.xxhash64(one_spaced(text_col)).alias("cluster"),
         word_count(one_spaced(text_col)).alias("length"),
     )
+    # Rows that repeat another in all of these are numbered, so that each is a document of its own.
+    sized = sized.groupBy(*sized.columns).agg(F.count(F.lit(1)).alias("copies"))
+    sized = sized.select("id", "source", "cluster", "length", F.explode(F.expr("sequence(1, copies)")).alias("copy"))
+    sized = sized.withColumn("place", F.xxhash64("id", "source", "cluster", "copy"))
     sized = materialize(spark, sized, "document_sizes")
     full = sized.where(F.col("length") >= capacity)
-    full = full.select("id", "length", F.explode(F.expr(f"sequence(0L, length div {capacity} - 1)")).alias("n")).select(
+    full = full.select("id", "place", F.explode(F.expr(f"sequence(0L, length div {capacity} - 1)")).alias("n")).select(
         "id", (F.col("n") * capacity).alias("first_word"), F.lit(capacity).cast("long").alias("words"),
-        F.concat_ws("-", F.lit("full"), "id", "n").alias("sequence_id"), F.lit(0).cast("long").alias("start"),
+        F.concat_ws("-", F.lit("full"), "id", F.hex("place"), "n").alias("sequence_id"), F.lit(0).cast("long").alias("start"),
     )
     rest = sized.where(F.col("length") % capacity > 0).select(
         "id", "source", "cluster", (F.col("length") - F.col("length") % capacity).alias("first_word"),
-        (F.col("length") % capacity).alias("words"), F.xxhash64("id", "cluster").alias("place"),
+        (F.col("length") % capacity).alias("words"), "place",
     )
     parts = max(1, -(-rest.count() // GROUP_PIECES))
     packed = (

@@ -29,13 +29,14 @@ def word_count(spaced: Column) -> Column:
     return F.when(spaced == "", F.lit(0)).otherwise(spaces + 1).cast("long")
 
 
-def keep_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids`` (one column), one row for each id.
+def keep_rows(docs: DataFrame, wanted: DataFrame, *key: Column) -> DataFrame:
+    """The rows of ``docs`` whose ``key`` is a row of ``wanted``, one row for each key.
 
     The columns of ``docs`` come back unchanged whatever their names, because
     they travel as one struct beside the join key.  The key is a struct as well,
-    so that a null id equals a null id and one shuffle serves both steps.
+    so that a null equals a null and one shuffle serves both steps.
     """
-    rows = docs.select(F.struct(F.col(id_col).alias("id")).alias("key"), F.struct("*").alias("row"))
-    wanted = ids.toDF("id").select(F.struct("id").alias("key"))
+    names = [f"part{i}" for i in range(len(key))]
+    rows = docs.select(F.struct(*(k.alias(n) for k, n in zip(key, names, strict=True))).alias("key"), F.struct("*").alias("row"))
+    wanted = wanted.toDF(*names).select(F.struct(*names).alias("key"))
     return rows.join(wanted, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

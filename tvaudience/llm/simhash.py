@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvaudience.llm.components import connected_components
-from tvaudience.llm.rows import keep_ids
+from tvaudience.llm.rows import keep_rows
 from tvaudience.session import materialize
 
 HASH_SEED = 42
@@ -139,6 +139,10 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
-    """``docs`` with one document, that of the smallest id, for each near-duplicate group."""
+    """``docs`` with one document, that of the smallest id, for each near-duplicate group.
+
+    Rows that share an id count as one document.  Rows without an id cannot be told apart and all stay.
+    """
     groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    return keep_ids(docs, groups.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(id_col), id_col)
+    kept = keep_rows(docs.where(F.col(id_col).isNotNull()), groups.where(F.col(id_col) == F.col("component_id")).select(id_col), F.col(id_col))
+    return kept.unionByName(docs.where(F.col(id_col).isNull()))

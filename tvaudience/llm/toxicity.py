@@ -18,10 +18,9 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tvaudience.llm.rows import keep_ids
 from tvaudience.session import materialize
 
 #: Letters that a character may stand for.
@@ -87,7 +86,7 @@ def character_costs(counts: np.ndarray) -> list[float]:
 
 def decode(token: str, costs: list[float]) -> str:
     """The most likely plain reading of a disguised token; may hold spaces."""
-    paths = {(0, 0): (0.0, "")}
+    paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # cost, and the letters from last to first
     last = ""
     for char in token:
         base = unicodedata.normalize("NFKD", char)[:1]
@@ -112,10 +111,14 @@ def decode(token: str, costs: list[float]) -> str:
                 else:
                     state, new = (b, to), cost + price + costs[(a * _LETTERS + b) * _LETTERS + to]
                 if state not in onward or new < onward[state][0]:
-                    onward[state] = (new, text + letter)
+                    onward[state] = (new, (text, letter) if letter else text)
         paths = onward
     ends = ((cost + costs[(a * _LETTERS + b) * _LETTERS], text) for (a, b), (cost, text) in paths.items())
-    return min(ends)[1].strip()
+    text, letters = min(ends, key=lambda end: end[0])[1], []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters)).strip()
 
 
 def _disguised(token: str) -> bool:
@@ -227,13 +230,8 @@ def text_scorer(model: dict) -> Callable[[str | None], float]:
     return score
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = TRAINING_ROWS) -> DataFrame:
-    """One row per document: its id, ``score`` (0 to 1) and ``predicted`` (1 from ``REJECT_FROM`` upwards).
-
-    Null and empty texts get the score of a text without any known feature.
-    Without toxic or without clean labels every text gets the labels' base rate.
-    """
-    model = learn(docs, labels, id_col, text_col, rows)
+def score_column(model: dict, text: Column) -> Column:
+    """The score of each text under ``model``."""
 
     @F.pandas_udf("double")
     def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -241,11 +239,20 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         for texts in batches:
             yield texts.map(score, na_action=None).astype(float)
 
-    scored = docs.select(F.col(id_col), scores(F.col(text_col)).alias("score"))
+    return scores(text)
+
+
+def toxicity_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = TRAINING_ROWS) -> DataFrame:
+    """One row per document: its id, ``score`` (0 to 1) and ``predicted`` (1 from ``REJECT_FROM`` upwards).
+
+    Null and empty texts get the score of a text without any known feature.
+    Without toxic or without clean labels every text gets the labels' base rate.
+    """
+    model = learn(docs, labels, id_col, text_col, rows)
+    scored = docs.select(F.col(id_col), score_column(model, F.col(text_col)).alias("score"))
     return scored.select(id_col, "score", (F.col("score") >= REJECT_FROM).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that score ``REJECT_FROM`` or more."""
-    kept = toxicity_scores(docs, labels, id_col, text_col).where("predicted = 0").select(id_col)
-    return keep_ids(docs, kept, id_col)
+    """``docs`` without the rows that score ``REJECT_FROM`` or more; all others stay as they are."""
+    return docs.where(score_column(learn(docs, labels, id_col, text_col), F.col(text_col)) < REJECT_FROM)
