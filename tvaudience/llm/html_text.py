@@ -3,7 +3,8 @@
 A page's markup says what some branches are: an ``article`` holds the text,
 ``nav`` or ``class="ad"`` does not.  Everything else is judged by the site.  The
 pages of a host are merged into one style tree whose nodes are paths of tags and
-classes.  A node whose presentation and content are the same on most pages
+classes.  Copies and later versions of a page say nothing about the template, so
+each page is merged once.  A node whose presentation and content are the same on most pages
 belongs to the template: the entropy of what it holds across pages is low, and so
 is its importance.  Branches of low importance are removed from every page.
 """
@@ -103,7 +104,7 @@ def page_blocks(source: str | None) -> list[tuple[str, str, bool]]:
 def template_branches(nodes: DataFrame) -> DataFrame:
     """``(host, path, in_article)`` of low-importance branches.
 
-    ``nodes`` has one row for each node of each page: host, path, in_article, and hashes
+    ``nodes`` has one row for each node of each distinct page: host, path, in_article, and hashes
     ``presentation`` and ``content`` of how the node looks and what it holds.
     """
     key = ["host", "path", "in_article"]
@@ -119,6 +120,25 @@ def template_branches(nodes: DataFrame) -> DataFrame:
     return merged.where(importance < F.when(F.col("in_article"), KEEP_INSIDE).otherwise(KEEP_OUTSIDE)).select(key)
 
 
+def _distinct_pages(parsed: DataFrame) -> DataFrame:
+    """``(host, nodes)`` of each page of a host, once for each url and once for each content.
+
+    ``parsed`` has the columns host, url and blocks; ``nodes`` are as in ``template_branches``.
+    """
+
+    def node(key: Column) -> Column:
+        texts = F.filter("blocks", lambda b: b["path"] == key["path"])["text"]
+        return F.struct(
+            key["path"].alias("path"), key["in_article"].alias("in_article"), F.size(texts).alias("presentation"), F.xxhash64(texts).alias("content")
+        )
+
+    keys = F.array_distinct(F.transform("blocks", lambda b: F.struct(b["path"].alias("path"), b["in_article"].alias("in_article"))))
+    found = parsed.where(F.size("blocks") > 0).select("host", "url", F.xxhash64("blocks").alias("page"), F.transform(keys, node).alias("nodes"))
+    address = F.coalesce("url", F.col("page").cast("string"))
+    versions = found.groupBy("host", address.alias("address")).agg(F.min("page").alias("page"), F.min_by("nodes", "page").alias("nodes"))
+    return versions.groupBy("host", "page").agg(F.first("nodes").alias("nodes")).select("host", "nodes")
+
+
 def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per page: its id, url, ``text`` and ``n_chars``.
 
@@ -134,11 +154,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     parsed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), parse(F.col(html_col)).alias("blocks"))
     parsed = materialize(pages.sparkSession, parsed, "page_blocks")
-    nodes = parsed.select(
-        "host", F.col("blocks"), F.explode(F.array_distinct(F.transform("blocks", lambda b: F.struct(b["path"].alias("path"), b["in_article"].alias("in_article"))))).alias("node")
-    ).select("host", "node.*", F.filter("blocks", lambda b: b["path"] == F.col("node.path"))["text"].alias("texts"))
-    nodes = nodes.select("host", "path", "in_article", F.size("texts").alias("presentation"), F.xxhash64("texts").alias("content"))
-    noise = materialize(pages.sparkSession, template_branches(nodes), "template_branches")
+    noise = materialize(pages.sparkSession, template_branches(_distinct_pages(parsed).select("host", F.inline("nodes"))), "template_branches")
     by_host = noise.groupBy("host").agg(F.collect_set(F.struct("path", "in_article")).alias("noise"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("noise", F.struct(b["path"].alias("path"), b["in_article"].alias("in_article"))), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
