@@ -42,7 +42,9 @@ _BLOCK = frozenset(
 _ENDS_OPEN = {t: frozenset({"p"}) for t in _BLOCK} | {"li": frozenset({"li", "p"}), "tr": frozenset({"tr", "td", "th", "p"}), "td": frozenset({"td", "th", "p"})}
 _ENDS_OPEN |= {"th": _ENDS_OPEN["td"], "dt": frozenset({"dt", "dd", "p"}), "dd": frozenset({"dt", "dd", "p"})}
 _ARTICLE = frozenset({"article", "main"})
-_NEVER = frozenset("head nav footer aside form menu dialog".split())
+_NEVER = frozenset("head nav footer aside menu dialog".split())
+#: Elements that a name never hides.
+_WHOLE = frozenset({"html", "body"}) | _ARTICLE
 #: Words in a class, id or role that name menus, notices, adverts and reader comments.
 _NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb breadcrumbs "
@@ -50,21 +52,53 @@ _NAMES = frozenset(
     "disqus related recommended share sharing social widget pagination pager complementary contentinfo skip".split()
 )
 _PAGE_NAMES = frozenset({"header", "topbar", "toolbar"})
+#: Words that make a name tell of the layout instead: ``has-sidebar``, or one of each as in ``content-sidebar-wrap``.
+_LAYOUT = frozenset("has no not with without layout".split())
+_TEXT_PART, _AROUND = frozenset("content main page site".split()), frozenset("wrap wrapper container inner".split())
 _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def _named_aside(names: list[set[str]], inside: bool) -> bool:
+    """Whether one of an element's names, each a set of words, says that it holds something else than the text."""
+    aside = _NAMES if inside else _NAMES | _PAGE_NAMES
+    return any(words & aside and not words & _LAYOUT and not (words & _TEXT_PART and words & _AROUND) for words in names)
+
+
+def _around_text(blocks: list[tuple[str, str, bool, frozenset]], marks: list[tuple[str, frozenset]]) -> frozenset:
+    """The elements set aside by name that hold the page's text after all.
+
+    ``marks`` are the ``main`` and ``article`` elements; they and ``blocks`` end with the set-aside elements around them.
+    """
+    if not marks:
+        return frozenset() if any(not aside for *_, aside in blocks) else frozenset().union(*(aside for *_, aside in blocks))
+    around = frozenset().union(*(aside for tag, aside in marks if tag == "main"))
+    articles = [aside - around for tag, aside in marks if tag == "article"]
+    if articles and all(articles):
+        # Reader comments and teasers may be articles too: beside other text, the longer one is the page's.
+        shared = frozenset.intersection(*articles) or frozenset().union(*articles)
+        length = lambda open_: sum(len(text) for _, text, inside, aside in blocks if inside and aside <= open_)
+        if length(around | shared) > 2 * length(around):
+            around |= shared
+    return around
+
+
 def page_blocks(source: str | None) -> list[tuple[str, str, bool]]:
-    """``(path, text, in_article)`` of each text block that the markup does not rule out, in page order."""
+    """``(path, text, in_article)`` of each text block that the markup does not rule out, in page order.
+
+    Forms and elements named as something else than text are left out, unless they hold the page's text.
+    """
     source, blocks, words = source or "", [], []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # tag, path, in article, hidden
+    # tag, path, in article, hidden, numbers of the elements around that are set aside
+    stack: list[tuple[str, str, bool, bool, frozenset]] = [("", "", False, False, frozenset())]
+    marks: list[tuple[str, frozenset]] = []
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split())
         words.clear()
-        _, path, inside, hidden = stack[-1]
+        _, path, inside, hidden, aside = stack[-1]
         if text and not hidden:
-            blocks.append((path, text, inside))
+            blocks.append((path, text, inside, aside))
 
     at = 0
     for token in _TOKEN.finditer(source):
@@ -88,17 +122,23 @@ def page_blocks(source: str | None) -> list[tuple[str, str, bool]]:
             stack.pop()
         if tag in _VOID:
             continue
-        _, path, inside, hidden = stack[-1]
+        _, path, inside, hidden, aside = stack[-1]
         if tag in _BLOCK:
             named = [v.strip("\"'") for _, v in _ATTRIBUTE.findall(token[4] or token[7] or "")]
-            names = {w.lower() for v in named for w in _NAME_WORD.findall(v)}
-            path = f"{path}>{tag}{'.'.join(['', *sorted(names)])}"
-            hidden = hidden or tag in _NEVER or bool(names & _NAMES) or (not inside and (tag == "header" or bool(names & _PAGE_NAMES)))
+            names = [{w.lower() for w in _NAME_WORD.findall(name)} for v in named for name in v.split()]
+            path = f"{path}>{tag}{'.'.join(['', *sorted(set().union(*names))])}"
+            hidden = hidden or tag in _NEVER
+            if tag not in _WHOLE and (tag == "form" or (tag == "header" and not inside) or _named_aside(names, inside)):
+                aside |= {at}
+            if tag in _ARTICLE and not hidden:
+                marks.append((tag, aside))
             inside = inside or tag in _ARTICLE
-        stack.append((tag, path, inside, hidden))
+        stack.append((tag, path, inside, hidden, aside))
     words.append(source[at:])
     end_block()
-    return [b for b in blocks if b[2]] if any(b[2] for b in blocks) else blocks
+    around = _around_text(blocks, marks)
+    shown = [(path, text, inside) for path, text, inside, aside in blocks if aside <= around]
+    return [b for b in shown if b[2]] if any(b[2] for b in shown) else shown
 
 
 def template_branches(nodes: DataFrame) -> DataFrame:
