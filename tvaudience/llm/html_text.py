@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from tvaudience.session import materialize
 
-#: A node needs this many pages before its site's template is judged by it.
-MIN_PAGES = 10
+#: A node is judged when it is on this many pages, or on two or more and at least half of its site's.
+MANY_PAGES = 10
+#: Importance that a node has for want of evidence, divided by its pages: few equal pages may be chance.
+DOUBT = 0.6
 #: Least importance of a branch outside, and inside, an article.
 KEEP_OUTSIDE, KEEP_INSIDE = 0.4, 0.1
 #: Share of a node's importance that its presentation has; its content has the rest.
@@ -141,22 +143,27 @@ def page_blocks(source: str | None) -> list[tuple[str, str, bool]]:
     return [b for b in shown if b[2]] if any(b[2] for b in shown) else shown
 
 
-def template_branches(nodes: DataFrame) -> DataFrame:
+def template_branches(pages: DataFrame) -> DataFrame:
     """``(host, path, in_article)`` of low-importance branches.
 
-    ``nodes`` has one row for each node of each distinct page: host, path, in_article, and hashes
-    ``presentation`` and ``content`` of how the node looks and what it holds.
+    ``pages`` has one row for each distinct page: host, and ``nodes`` with path, in_article, and
+    hashes ``presentation`` and ``content`` of how the node looks and what it holds.  A site of
+    one page has no such branches, as nothing tells its template from its text.
     """
     key = ["host", "path", "in_article"]
-    pages = nodes.groupBy(key).agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= MIN_PAGES)
+    nodes = pages.select("host", F.inline("nodes"))
+    sites = pages.groupBy("host").agg(F.count(F.lit(1)).alias("site_pages")).where("site_pages > 1")
+    counts = nodes.groupBy(key).agg(F.count(F.lit(1)).alias("pages")).where("pages > 1").join(sites, "host")
+    judged = counts.where((F.col("pages") >= MANY_PAGES) | (2 * F.col("pages") >= F.col("site_pages")))
 
     def entropy(value: str) -> DataFrame:
         counts = nodes.groupBy(*key, value).agg(F.count(F.lit(1)).alias("n"))
         return counts.groupBy(key).agg(F.sum(F.col("n") * F.log("n")).alias(value))
 
-    merged = pages.join(entropy("presentation"), key).join(entropy("content"), key)
+    merged = judged.join(entropy("presentation"), key).join(entropy("content"), key)
     of = lambda value: 1 - F.col(value) / (F.col("pages") * F.log("pages"))
     importance = PRESENTATION_SHARE * of("presentation") + (1 - PRESENTATION_SHARE) * of("content")
+    importance += (1 - importance) * DOUBT / F.col("pages")
     return merged.where(importance < F.when(F.col("in_article"), KEEP_INSIDE).otherwise(KEEP_OUTSIDE)).select(key)
 
 
@@ -194,7 +201,7 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     parsed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), parse(F.col(html_col)).alias("blocks"))
     parsed = materialize(pages.sparkSession, parsed, "page_blocks")
-    noise = materialize(pages.sparkSession, template_branches(_distinct_pages(parsed).select("host", F.inline("nodes"))), "template_branches")
+    noise = materialize(pages.sparkSession, template_branches(_distinct_pages(parsed)), "template_branches")
     by_host = noise.groupBy("host").agg(F.collect_set(F.struct("path", "in_article")).alias("noise"))
     kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("noise", F.struct(b["path"].alias("path"), b["in_article"].alias("in_article"))), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
