@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tvaudience.llm.components import connected_components
+from tvaudience.llm.exact_dedup import content_hash
 from tvaudience.llm.rows import keep_rows
 from tvaudience.session import materialize
 
@@ -114,6 +115,23 @@ def near_fingerprints(classes: DataFrame, max_bits: int = 2) -> DataFrame:
     return x.join(y, near).select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_bits: int, id_col: str, text_col: str, *more: Column) -> DataFrame:
+    """``(id, fingerprint, group)`` and ``more`` of each row.
+
+    ``group`` is the first fingerprint of the group with its smallest id: a struct ``(missing, id, fingerprint)``.
+    """
+    spark = docs.sparkSession
+    prints = docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint"), *more)
+    prints = materialize(spark, prints, "fingerprints")
+    # Fingerprints are the nodes, as one id may stand for several texts.  Ids come first so that the smallest node has the smallest id.
+    smallest = prints.groupBy("fingerprint").agg(F.min("id").alias("id"))
+    classes = smallest.select("fingerprint", F.struct(F.col("id").isNull().alias("missing"), "id", "fingerprint").alias("node"))
+    classes = materialize(spark, classes, "fingerprint_classes")
+    groups = connected_components(near_fingerprints(classes, max_bits))
+    labelled = classes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("group"))
+    return prints.join(labelled, "fingerprint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_bits: int = 2
 ) -> DataFrame:
@@ -122,17 +140,12 @@ def near_duplicate_groups(
     ``component_id`` is the smallest id reachable over links, the document's
     own included.  A null text counts as empty; texts without words share the
     zero fingerprint and are linked like any others.  Repeated rows come back
-    as often as they occur.  A null id is kept with its group's component, or
-    null if no document of the group has an id.
+    as often as they occur; rows that share an id are linked by their texts only.
+    A null id is kept with its group's component, or null if no document of the
+    group has an id.
     """
-    spark = docs.sparkSession
-    prints = docs.select(F.col(id_col).alias("id"), fingerprint_column(F.col(text_col), shingle_words).alias("fingerprint"))
-    prints = materialize(spark, prints, "fingerprints")
-    classes = materialize(spark, prints.groupBy("fingerprint").agg(F.min("id").alias("node")), "fingerprint_classes")
-    groups = connected_components(near_fingerprints(classes.where("node is not null"), max_bits))
-    labelled = classes.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(labelled, "fingerprint").select(
-        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    return _grouped(docs, shingle_words, max_bits, id_col, text_col).select(
+        F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), F.col("group.id").alias("component_id")
     )
 
 
@@ -141,8 +154,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """``docs`` with one document, that of the smallest id, for each near-duplicate group.
 
-    Rows that share an id count as one document.  Rows without an id cannot be told apart and all stay.
+    Rows that share an id, or have none, are told apart by their texts.
     """
-    groups = near_duplicate_groups(docs, id_col, text_col, shingle_words, max_bits)
-    kept = keep_rows(docs.where(F.col(id_col).isNotNull()), groups.where(F.col(id_col) == F.col("component_id")).select(id_col), F.col(id_col))
-    return kept.unionByName(docs.where(F.col(id_col).isNull()))
+    content = content_hash(F.col(text_col))
+    rows = _grouped(docs, shingle_words, max_bits, id_col, text_col, content.alias("content"))
+    first = rows.groupBy("group").agg(F.min(F.struct(F.col("id").isNull().alias("missing"), "id", "content")).alias("first"))
+    return keep_rows(docs, first.select("first.id", "first.content"), F.col(id_col), content)
