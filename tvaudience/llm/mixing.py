@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tvaudience.llm.rows import one_spaced, word_count
+from tvaudience.llm.rows import one_spaced, row_hashes, word_count
 from tvaudience.session import materialize
 
 BLOCK_WORDS = 50_000
@@ -30,6 +30,8 @@ SHARD_WORDS = 5_000_000
 #: Sources of few documents get fewer blocks, very large ones larger blocks.
 BLOCK_DOCUMENTS = 100
 BLOCKS_PER_SOURCE = 100_000
+#: What tells documents apart, whatever their ids: the hashes of the row, and a number for rows that are equal.
+DOCUMENT = ["hash0", "hash1", "copy"]
 
 
 def share_out(sizes: Sequence[int], weights: Sequence[float], total: float, max_repeats: float) -> list[float]:
@@ -101,11 +103,11 @@ def _fit(limit: dict[int, float]):
 
     def fit(block: pd.DataFrame) -> pd.DataFrame:
         room, taken = limit[int(block["no"].iloc[0])], []
-        for at, words in enumerate(block.sort_values(["slot", "id"])["words"]):
+        for at, words in enumerate(block.sort_values(["slot", *DOCUMENT])["words"]):
             if 0 < words <= room:
                 room -= words
                 taken.append(at)
-        return block.sort_values(["slot", "id"]).iloc[taken]
+        return block.sort_values(["slot", *DOCUMENT]).iloc[taken]
 
     return fit
 
@@ -122,13 +124,13 @@ def mix_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """The mix, and the sizes it was drawn from.
 
-    The mix has one row for each time a document is taken: id, ``words``,
-    ``shard`` and ``slot``, the random place in the shard.  Whole documents are
+    The mix has one row for each time a document is taken: the columns
+    ``DOCUMENT``, ``words``, ``shard`` and ``slot``, the random place in the shard.  Whole documents are
     taken, at most ``ceil(max_repeats)`` times each, and a source's words stop
     short of its target by less than its smallest document left out.  The sizes
-    have one row per document: id, ``words``, ``source``, ``source_size`` and
+    have one row per document: id, ``DOCUMENT``, ``words``, ``source``, ``source_size`` and
     ``target``.  Null texts have no words and are never taken; a null source is
-    a source of its own; repeated rows are documents of their own.  The same
+    a source of its own; rows without an id and repeated rows are documents of their own.  The same
     rows and seed give the same mix on every run.
     """
     spark = docs.sparkSession
@@ -136,7 +138,10 @@ def mix_sources(
         F.col(id_col).alias("id"),
         F.col(source_col).cast("string").alias("source"),
         word_count(one_spaced(text_col)).alias("words"),
+        *row_hashes(docs),
     )
+    sized = sized.groupBy(*sized.columns).agg(F.count(F.lit(1)).alias("copies"))
+    sized = sized.select("id", "source", "words", "hash0", "hash1", F.explode(F.expr("sequence(1, copies)")).alias("copy"))
     sized = materialize(spark, sized, "document_sizes")
     sources = source_targets(sized, weights, share, max_repeats)
     for s in sources:
@@ -148,9 +153,9 @@ def mix_sources(
         "source string, no int, source_size long, target double, blocks int",
     )
     placed = sized.join(table, sized["source"].eqNullSafe(table["source"])).select(
-        "id", sized["source"], "words", "no", "source_size", "target",
-        F.xxhash64("id", F.lit(seed)).alias("slot"),
-        F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.col("blocks")).alias("block"),
+        "id", *DOCUMENT, sized["source"], "words", "no", "source_size", "target",
+        F.xxhash64(*DOCUMENT, F.lit(seed)).alias("slot"),
+        F.pmod(F.xxhash64(*DOCUMENT, F.lit(seed + 1)), F.col("blocks")).alias("block"),
     )
     whole, room = _whole_blocks(placed, sources)
     quotas = np.array([s["rounds"] * s["blocks"] + whole[s["no"]] + (s["rest"] > 0) for s in sources], np.int64)
@@ -163,12 +168,12 @@ def mix_sources(
         "no", "shard", (F.col("unit") % F.col("blocks")).alias("block"), F.floor(F.col("unit") / F.col("blocks")).alias("round"),
         (F.col("unit") == F.col("last")).alias("partial"),
     )
-    drawn = placed.select("id", "words", "no", "slot", "block").where("words > 0").join(units, ["no", "block"])
-    cut = drawn.where("partial").select("id", "words", "no", "slot", "shard", "round")
+    drawn = placed.select(*DOCUMENT, "words", "no", "slot", "block").where("words > 0").join(units, ["no", "block"])
+    cut = drawn.where("partial").select(*DOCUMENT, "words", "no", "slot", "shard", "round")
     cut = cut.groupBy("no").applyInPandas(_fit(room), cut.schema)
     taken = drawn.where("not partial").select(cut.columns).unionByName(cut)
-    mix = taken.select(F.col("id").alias(id_col), "words", "shard", F.xxhash64("slot", "round").alias("slot"))
-    return mix, placed.select(F.col("id").alias(id_col), "words", "source", "source_size", "target")
+    mix = taken.select(*DOCUMENT, "words", "shard", F.xxhash64("slot", "round").alias("slot"))
+    return mix, placed.select(F.col("id").alias(id_col), *DOCUMENT, "words", "source", "source_size", "target")
 
 
 def _whole_blocks(placed: DataFrame, sources: list[dict]) -> tuple[dict[int, int], dict[int, float]]:
@@ -188,8 +193,8 @@ def _whole_blocks(placed: DataFrame, sources: list[dict]) -> tuple[dict[int, int
 def taken_words(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """One row per document: ``size``, ``source_size``, ``target`` and the words the mix takes of it."""
     mix, sizes = mix_sources(docs, id_col, **options)
-    taken = mix.groupBy(id_col).agg(F.sum("words").alias("taken"), F.count(F.lit(1)).alias("copies"))
-    return sizes.join(taken, id_col, "left").select(
+    taken = mix.groupBy(DOCUMENT).agg(F.sum("words").alias("taken"), F.count(F.lit(1)).alias("copies"))
+    return sizes.join(taken, DOCUMENT, "left").select(
         id_col, F.col("words").alias("size"), "source_size", "target",
         F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), F.coalesce("copies", F.lit(0)).alias("copies"),
     )
@@ -198,6 +203,7 @@ def taken_words(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
     """The mix as rows of ``docs``, shard by shard in random order; a document taken twice comes twice."""
     mix, _ = mix_sources(docs, id_col, **options)
-    rows = docs.select(F.col(id_col).alias("key"), F.struct("*").alias("row"))
-    picks = mix.select(F.col(id_col).alias("key"), "shard", "slot")
-    return rows.join(picks, "key").repartition("shard").sortWithinPartitions("shard", "slot").select("row.*")
+    # Equal rows are one row here, which each of their picks brings back.
+    rows = docs.select(*row_hashes(docs), F.struct("*").alias("row")).dropDuplicates(["hash0", "hash1"])
+    picks = mix.select("hash0", "hash1", "shard", "slot")
+    return rows.join(picks, ["hash0", "hash1"]).repartition("shard").sortWithinPartitions("shard", "slot").select("row.*")

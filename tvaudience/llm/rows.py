@@ -29,6 +29,15 @@ def word_count(spaced: Column) -> Column:
     return F.when(spaced == "", F.lit(0)).otherwise(spaces + 1).cast("long")
 
 
+def row_hashes(docs: DataFrame) -> list[Column]:
+    """Two 64-bit hashes of a whole row, ``hash0`` and ``hash1``; columns with maps, which have no order, are left out."""
+    fields = [f for f in docs.schema.fields if not any(t in f.dataType.simpleString() for t in ("map<", "variant"))]
+    columns = [F.col("`" + f.name.replace("`", "``") + "`") for f in fields]
+    # Hashing skips nulls, so where they stand is hashed as well.
+    values = [part for c in columns for part in (c.isNull(), c)]
+    return [F.xxhash64(F.lit(i), *values).alias(f"hash{i}") for i in range(2)]
+
+
 def keep_rows(docs: DataFrame, wanted: DataFrame, *key: Column) -> DataFrame:
     """The rows of ``docs`` whose ``key`` is a row of ``wanted``, one row for each key.
 
