@@ -4,13 +4,15 @@ Writers hide words with look-alike characters (``1d10t``), with spacing
 (``i d i o t``) and with repeated letters (``idiooot``).  Such tokens are
 treated as the output of a noisy channel: a lattice holds every letter that each
 character may stand for, and the Viterbi algorithm picks the path that a
-character model of the whole corpus finds most likely.  A plain word has only
-one path, itself, and is not decoded.  The restored words and their beginnings
+character model of the whole corpus finds most likely.  A word of letters alone
+counts as it stands, and without its doubled letters if that is likelier.  Tokens
+of look-alikes alone (``4$$``) are spelled out first.  The restored words and their beginnings
 are the features of a logistic regression learned from labelled documents.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 import re
 import unicodedata
@@ -84,8 +86,11 @@ def character_costs(counts: np.ndarray) -> list[float]:
     return (-np.log(three)).ravel().tolist()
 
 
-def decode(token: str, costs: list[float]) -> str:
-    """The most likely plain reading of a disguised token; may hold spaces."""
+def decode(token: str, costs: list[float], spelled: bool = False) -> str:
+    """The most likely plain reading of a disguised token; may hold spaces.
+
+    With ``spelled``, each look-alike stands for a letter of its own.
+    """
     paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # cost, and the letters from last to first
     last = ""
     for char in token:
@@ -94,11 +99,13 @@ def decode(token: str, costs: list[float]) -> str:
             options = [(char, ord(base) - 96, 0.0)]
         elif char.isalpha():
             options = [(char, 0, 0.0)]
+        elif spelled:
+            options = [(c, ord(c) - 96, LOOK_ALIKE_COST) for c in LOOK_ALIKES.get(char, "")] or [("", -1, JOIN_COST)]
         else:
             options = [(c, ord(c) - 96, LOOK_ALIKE_COST) for c in LOOK_ALIKES.get(char, "")] + [(" ", 0, 0.0)]
             if not char.isdigit():
                 options.append(("", -1, JOIN_COST))
-        if char == last:
+        if char == last and not spelled:
             options.append(("", -1, REPEAT_COST))
         last = char
         onward: dict[tuple[int, int], tuple[float, str]] = {}
@@ -121,17 +128,18 @@ def decode(token: str, costs: list[float]) -> str:
     return "".join(reversed(letters)).strip()
 
 
-def _disguised(token: str) -> bool:
-    """Whether a token has more than one reading: look-alikes or joints among letters, or a letter three times."""
-    if token.isalpha():
-        return any(a == b == c for a, b, c in zip(token, token[1:], token[2:], strict=False))
-    return any(c.isalpha() for c in token) and not token.isspace()
-
-
 def token_words(token: str, costs: list[float]) -> list[str]:
     """The restored lower-case words of one token."""
     token = token.lower().strip(_EDGES)
-    return _WORD.findall(decode(token, costs) if _disguised(token) else token)
+    if not any(c.isalpha() for c in token):
+        if not any(c in LOOK_ALIKES for c in token) or any(c.isdigit() and c not in LOOK_ALIKES for c in token):
+            return []
+        token = decode(token, costs, spelled=True)
+    if not token.isalpha():
+        return _WORD.findall(decode(token, costs))
+    if any(a == b for a, b in itertools.pairwise(token)):
+        return list(dict.fromkeys([token, *_WORD.findall(decode(token, costs))]))
+    return [token]
 
 
 def restored_words(text: str | None, costs: list[float]) -> set[str]:
