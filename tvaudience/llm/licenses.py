@@ -30,9 +30,43 @@ NOTICES = {
     "licensed under the gnu affero general public license": "agpl",
     "licensed under a creative commons attribution": "cc-by",
     "no copyright reserved dedicated to the public domain": "public-domain",
+    # Usual short wordings.
+    "licensed under the mit license": "mit",
+    "under the terms of the mit license": "mit",
+    "licensed under the apache license": "apache-2.0",
+    "under the terms of the apache license": "apache-2.0",
+    "licensed under the bsd license": "bsd",
+    "under the terms of the bsd license": "bsd",
+    "licensed under the isc license": "isc",
+    "licensed under the mozilla public license": "mpl",
+    "under the terms of the gnu general public license": "gpl",
+    "under the terms of the gnu lesser general public license": "lgpl",
+    "under the terms of the gnu affero general public license": "agpl",
+    "under the creative commons attribution": "cc-by",
+    "released into the public domain": "public-domain",
+    # Whole notices.
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+    "the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish "
+    "distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject "
+    "to the following conditions the above copyright notice and this permission notice shall be included in all copies or substantial "
+    "portions of the software": "mit",
+    "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license you may "
+    "obtain a copy of the license at http www apache org licenses license 2 0": "apache-2.0",
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions "
+    "are met redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer "
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in "
+    "the documentation and or other materials provided with the distribution": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that "
+    "the above copyright notice and this permission notice appear in all copies": "isc",
+    "this source code form is subject to the terms of the mozilla public license v 2 0 if a copy of the mpl was not distributed with "
+    "this file you can obtain one at": "mpl",
+    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as "
+    "published by the free software foundation": "gpl",
 }
-#: How far apart, in words, diagonals are merged, and the share of a notice that must be found.
+#: How far apart, in words, diagonals are merged at least; long notices allow a word for each ``WORDS_A_GAP`` of theirs.
 MERGE_WORDS = 2
+WORDS_A_GAP = 8
+#: The share of a notice that must be found.
 MIN_COVER = 0.75
 
 #: What stands between words, unless it already is one space.
@@ -45,7 +79,7 @@ def spaced_words(text_col: str) -> Column:
 
 
 def _notice_places(spark: SparkSession) -> DataFrame:
-    """One row for each two neighbouring words of each notice; a fixed table of a few hundred rows."""
+    """One row for each two neighbouring words of each notice; a fixed table of some hundred rows."""
     rows = []
     for exact, notices in ((True, PHRASES), (False, NOTICES)):
         for text, label in notices.items():
@@ -73,7 +107,7 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .where("not exact or size(places) = pairs")
     )
     order = Window.partitionBy("id", "notice").orderBy("diagonal")
-    apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > MERGE_WORDS), F.lit(True))
+    apart = F.coalesce(F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(order) > F.greatest(F.lit(MERGE_WORDS), F.floor(F.col("pairs") / WORDS_A_GAP))), F.lit(True))
     spans = votes.withColumn("apart", apart.cast("int")).withColumn("span", F.sum("apart").over(order))
     merged = spans.groupBy("id", "notice", "label", "exact", "pairs", "span").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"), F.min("start").alias("start")
