@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
@@ -40,13 +41,14 @@ def views(spark, rows, partition=0):
 
 
 def test_event_ingest_keys_by_mac(spark):
-    value = '{"shw":"mac9659","sfw":"ytg","groupId":"chan-7","mac":"mac9659","lcn":"mac9659","lzd":"mac9659","ip":"mac9659","rts":"1","ts":"1"}'
+    report = {"mac": "02:5e:10:00:00:2a", "groupId": "239.100.0.8", "lkp": 1200, "network": {"type": "fibre", "mbit": 300}}
+    value = json.dumps(report, indent=1)  # made up for the test
     parsed = parse_json_records(envelope(spark, [(None, value, 1, 0, 0)]), VIEWING_JSON)
     row = viewing_records(parsed.filter("reason is null"), 41).first()
-    assert (row.key, row.group_id, row.mac) == ("mac9659", "chan-7", "mac9659")
+    assert (row.key, row.group_id, row.mac) == (report["mac"], report["groupId"], report["mac"])
     decoded = decode_frames(spark.createDataFrame([(row.value,)], "value binary"),
                             [AvroField("group_id", NULLABLE_STRING), AvroField("mac", NULLABLE_STRING)], [41]).first()
-    assert (decoded.group_id, decoded.mac, decoded.frame_error) == ("chan-7", "mac9659", None)
+    assert (decoded.group_id, decoded.mac, decoded.frame_error) == (report["groupId"], report["mac"], None)
 
 
 def test_client_ingest_keeps_null_key(spark):
@@ -241,7 +243,7 @@ def test_report_lines_written_keyed_by_channel(spark, tmp_path):
 
     s = AudienceSettings(60_000, 5_000)
     report = aud.closed_audience(aud.replay_windows(views(spark, FOUR_WINDOWS), s), s)
-    written_topic(spark, report.withColumnsRenamed({"channel": "key", "line": "value"}), str(tmp_path / "audience"), "lines")
+    written_topic(spark, report.withColumnsRenamed({"channel": "key", "line": "value"}), str(tmp_path / "audience"))
     rows = spark.read.parquet(str(tmp_path / "audience")).collect()
     assert len(rows) == 5
     assert ("channel1", "Audience for channel: channel1from 0 To 60000is : 1") in [(r.key, r.value) for r in rows]

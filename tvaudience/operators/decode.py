@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -23,19 +23,27 @@ def decode_topic(df: DataFrame, fields: Sequence[AvroField], accepted_ids: Seque
     return out.withColumn("deleted", F.col("value").isNull()).drop("value")
 
 
+def with_writer(df: DataFrame, versions: Iterable[int]) -> DataFrame:
+    """Envelope rows with ``writer``, the schema id that the value is framed with; 0 for none of ``versions``."""
+    written = F.col("value").substr(2, 4)
+    writer = F.lit(0)
+    for i in versions:
+        writer = F.when(written == F.lit(bytearray(i.to_bytes(4, "big"))), i).otherwise(writer)
+    return df.withColumn("writer", writer)
+
+
 def decode_versions(df: DataFrame, versions: Mapping[int, Sequence[AvroField]], fields: Sequence[AvroField]) -> DataFrame:
-    """Envelope rows decoded with the schema that each was written under.
+    """Envelope rows, with their ``writer``, decoded with the schema that each was written under.
 
     ``versions`` has the fields of each schema id in wire order.  Fields are
     matched by name: those missing from a version are null, those not among
     ``fields`` are left out.  Null values are dropped; other values that do not
     decode keep null fields and their ``frame_error``.
     """
-    envelope = [c for c in df.columns if c != "value"]
-    is_id = {i: F.coalesce(F.col("value").substr(2, 4) == F.lit(bytearray(i.to_bytes(4, "big"))), F.lit(False)) for i in versions}
-    other = df.where(F.col("value").isNotNull() & ~reduce(lambda a, b: a | b, is_id.values()))
+    envelope = [c for c in df.columns if c not in ("value", "writer")]
+    other = df.where((F.col("writer") == 0) & F.col("value").isNotNull())
     parts = [(decode_frames(other, (), list(versions)), ())]
-    parts += [(decode_frames(df.where(is_id[i]), written, [i]), written) for i, written in versions.items()]
+    parts += [(decode_frames(df.where(F.col("writer") == i), written, [i]), written) for i, written in versions.items()]
 
     def column(field: AvroField, written: Sequence[AvroField]):
         value = F.col(field.column) if field in written else F.lit(None)

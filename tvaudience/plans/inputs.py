@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tvaudience.config import CLIENT_RECORD, VIEWING_RECORD
 from tvaudience.operators.decode import CLIENT_FIELDS, VIEWING_FIELDS, decode_topic
 from tvaudience.operators.ingest import CLIENT_JSON, VIEWING_JSON, parse_json_records
-from tvaudience.sources.registry import read_registry_from, schema_ids, writer_schema_id
+from tvaudience.sources.registry import load_registry, schema_ids, writer_schema_id
 from tvaudience.sources.topics import read_binary_topic, read_text_topic, table_path
 
 EVENT_JSON = "tv_event_json"
@@ -19,26 +19,30 @@ EVENT_BATCHES = "tv_event_batches"
 EVENT_VERSIONS = "tv_event_versions"
 
 
-def registry_ids(spark: SparkSession, tables_dir: str, record: str) -> list[int]:
-    """Schema ids registered for a record name when the job starts."""
-    return schema_ids(read_registry_from(spark, tables_dir), record)
+def registry_ids(spark: SparkSession, tables_dir: str, record: str, registry: list[Row] | None = None) -> list[int]:
+    """Schema ids registered for a record name when the job starts, looked up in ``registry`` if that was read already."""
+    return schema_ids(registry or load_registry(spark, tables_dir), record)
 
 
-def writer_id(spark: SparkSession, tables_dir: str, record: str) -> int:
+def writer_id(spark: SparkSession, tables_dir: str, record: str, registry: list[Row] | None = None) -> int:
     """Schema id to write a record with: its latest registered version."""
-    return writer_schema_id(read_registry_from(spark, tables_dir), record)
+    return writer_schema_id(registry or load_registry(spark, tables_dir), record)
 
 
-def decoded_viewing(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
+def decoded_viewing(
+    spark: SparkSession, tables_dir: str, streaming: bool = False, registry: list[Row] | None = None
+) -> DataFrame:
     """The viewing Avro topic decoded: envelope, ``schema_id``, ``group_id``, ``mac``, ``frame_error``."""
-    ids = registry_ids(spark, tables_dir, VIEWING_RECORD)
+    ids = registry_ids(spark, tables_dir, VIEWING_RECORD, registry)
     raw = read_binary_topic(spark, table_path(tables_dir, EVENT_AVRO), streaming)
     return decode_topic(raw, VIEWING_FIELDS, ids)
 
 
-def decoded_clients(spark: SparkSession, tables_dir: str, streaming: bool = False) -> DataFrame:
+def decoded_clients(
+    spark: SparkSession, tables_dir: str, streaming: bool = False, registry: list[Row] | None = None
+) -> DataFrame:
     """The client Avro changelog decoded, with ``deleted`` for null values."""
-    ids = registry_ids(spark, tables_dir, CLIENT_RECORD)
+    ids = registry_ids(spark, tables_dir, CLIENT_RECORD, registry)
     raw = read_binary_topic(spark, table_path(tables_dir, CLIENT_AVRO), streaming)
     return decode_topic(raw, CLIENT_FIELDS, ids)
 

@@ -9,6 +9,8 @@ and no extra pass removes them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,23 +25,25 @@ from tvaudience.functions.avro import LONG, NULLABLE_LONG, NULLABLE_STRING, STRI
 from tvaudience.functions.json_text import NULL_VALUE
 from tvaudience.operators import audience as aud
 from tvaudience.operators.changelog import changes_between, latest_by_key
-from tvaudience.operators.decode import decode_versions, frame_errors
+from tvaudience.operators.decode import decode_versions, frame_errors, with_writer
 from tvaudience.operators.dedup import first_per_window
-from tvaudience.operators.enrich import client_versions, enrich, enrich_as_of, with_enriched_value
+from tvaudience.operators.enrich import client_versions, enrich, enrich_as_of, ownership_periods, with_enriched_value
 from tvaudience.operators.ingest import (
     CLIENT_AVRO,
     client_records,
     drop_inactive,
     error_summary,
     flag_records,
+    invalid_records,
     valid_records,
     viewing_records,
 )
 from tvaudience.operators.switches import channel_switches as switches_between
 from tvaudience.operators.viewer_sets import export_sets, import_sets
 from tvaudience.plans import inputs
-from tvaudience.session import materialize
-from tvaudience.sources.registry import record_versions
+from tvaudience.session import materialize, run_dir
+from tvaudience.sources.archive import archive_topic, archived_hours
+from tvaudience.sources.registry import load_registry, record_versions, writer_schema_id
 from tvaudience.sources.topics import distinct_records, read_binary_topic, read_text_topic, table_path, written_topic
 
 MINUTE = AudienceSettings()
@@ -63,6 +67,13 @@ def read_topic_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return distinct_records(raw).select("partition", "offset", "key", "value", "ts")
 
 
+def archive_viewing_topic(spark: SparkSession, tables_dir: str, archive: str | None = None) -> DataFrame:
+    """The raw viewing topic filed by hour of record time in ``archive``, and what each hour holds."""
+    archive = archive or f"{run_dir(spark, 'viewing_archive')}/topic"
+    archive_topic(read_text_topic(spark, table_path(tables_dir, inputs.EVENT_JSON)), archive)
+    return archived_hours(spark, archive)
+
+
 def flag_invalid_viewing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every raw viewing report marked valid or invalid, with the reason."""
     return distinct_records(flag_records(inputs.parsed_viewing_json(spark, tables_dir)))
@@ -104,14 +115,25 @@ def filter_inactive_devices(spark: SparkSession, tables_dir: str, inactivity_ms:
 # ---------------------------------------------------------------- Avro topics
 
 
-def decode_viewing_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Avro viewing topic as typed rows."""
-    return distinct_records(inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)))
+def set_aside(spark: SparkSession, rejects: str | None, decoded: dict[str, DataFrame]) -> None:
+    """Write the undecodable records of the named topics to ``rejects``, each once, with the failing check."""
+    if rejects is not None:
+        errors = [distinct_records(frame_errors(rows, topic)) for topic, rows in decoded.items()]
+        written_topic(spark, reduce(DataFrame.unionByName, errors), rejects)
+
+
+def decode_viewing_avro(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """The Avro viewing topic as typed rows; undecodable records go to ``rejects`` with the reason."""
+    decoded = inputs.decoded_viewing(spark, tables_dir)
+    set_aside(spark, rejects, {inputs.EVENT_AVRO: decoded})
+    return distinct_records(inputs.viewing_rows(decoded))
 
 
-def decode_client_avro(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The Avro client changelog as typed change rows, deletes flagged."""
-    return distinct_records(inputs.client_changes(inputs.decoded_clients(spark, tables_dir)))
+def decode_client_avro(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """The Avro client changelog as typed change rows, deletes flagged; undecodable records go to ``rejects``."""
+    decoded = inputs.decoded_clients(spark, tables_dir)
+    set_aside(spark, rejects, {inputs.CLIENT_AVRO: decoded})
+    return distinct_records(inputs.client_changes(decoded))
 
 
 def avro_frame_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,7 +161,7 @@ def repair_client_topic(spark: SparkSession, tables_dir: str, topic: str | None
     changes = changes_between(latest_by_key(raw), latest_by_key(typed), ["client_id", "mac"])
     frame = encode_frame(inputs.writer_id(spark, tables_dir, CLIENT_RECORD), CLIENT_AVRO, [F.col("client_id"), F.col("mac")])
     records = changes.withColumn("value", F.when(F.col("change") == "upsert", frame))
-    return written_topic(spark, records, topic, "client_repairs").select("key", "change", "client_id", "mac")
+    return written_topic(spark, records, topic).select("key", "change", "client_id", "mac")
 
 
 VERSIONED_FIELDS = (AvroField("group_id", NULLABLE_STRING), AvroField("mac", NULLABLE_STRING), AvroField("lkp", NULLABLE_LONG))
@@ -157,32 +179,39 @@ def upgrade_viewing_topic(
     versions = record_versions(registry, {"groupId": "group_id"})
     newest, fields = list(versions.items())[-1]
     raw = read_binary_topic(spark, table_path(tables_dir, inputs.EVENT_VERSIONS))
-    decoded = materialize(spark, distinct_records(decode_versions(raw, versions, VERSIONED_FIELDS)), "versioned_reports")
+    # Stored by writer schema, so that decoding a version reads its own records only.
+    stored = materialize(spark, with_writer(distinct_records(raw), versions), "versioned_reports", "writer")
+    decoded = decode_versions(stored, versions, VERSIONED_FIELDS)
     failed = decoded.where("frame_error is not null")
-    written_topic(spark, failed.select("partition", "offset", "schema_id", F.col("frame_error").alias("reason")), rejects, "upgrade_rejects")
+    written_topic(spark, failed.select("partition", "offset", "schema_id", F.col("frame_error").alias("reason")), rejects)
     upgraded = decoded.where("frame_error is null").select(
         "partition", "offset", "key", "ts", F.col("schema_id").cast("long").alias("writer_schema_id"), "group_id", "mac", "lkp",
         encode_frame(newest, fields, [F.col(f.column) for f in fields]).alias("value"),
     )
-    return written_topic(spark, upgraded, topic, "upgraded_viewing")
+    return written_topic(spark, upgraded, topic)
 
 
 # ---------------------------------------------------------------- enrichment
 
 
-def enrich_viewing_events(spark: SparkSession, tables_dir: str, topic: str | None = None) -> DataFrame:
-    """Viewing records tagged with the client currently owning their box, written to ``topic`` under their key."""
-    sid = inputs.writer_id(spark, tables_dir, ENRICHED_RECORD)
-    views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir))
-    events = distinct_records(views.select("partition", "offset", "key", "ts", "mac"))
-    enriched = with_enriched_value(enrich(events, _client_table(spark, tables_dir)), sid)
-    return written_topic(spark, enriched, topic, "enriched_viewing")
+def enrich_viewing_events(
+    spark: SparkSession, tables_dir: str, topic: str | None = None, rejects: str | None = None
+) -> DataFrame:
+    """Viewing records tagged with the client currently owning their box, written to ``topic`` under their key.
 
+    Undecodable records of both topics go to ``rejects`` with the reason.
+    """
+    registry = load_registry(spark, tables_dir)
+    events, clients = (read(spark, tables_dir, registry=registry) for read in (inputs.decoded_viewing, inputs.decoded_clients))
+    set_aside(spark, rejects, {inputs.EVENT_AVRO: events, inputs.CLIENT_AVRO: clients})
+    views = distinct_records(inputs.viewing_rows(events).select("partition", "offset", "key", "ts", "mac"))
+    enriched = enrich(views, _client_table(spark, clients))
+    return written_topic(spark, with_enriched_value(enriched, writer_schema_id(registry, ENRICHED_RECORD)), topic)
 
-def _client_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def _client_table(spark: SparkSession, decoded: DataFrame) -> DataFrame:
     """The current clients, written first: only a join with stored rows can split a busy box over tasks."""
-    clients = latest_by_key(inputs.client_changes(inputs.decoded_clients(spark, tables_dir)))
-    return materialize(spark, clients, "client_table")
+    return materialize(spark, latest_by_key(inputs.client_changes(decoded)), "client_table")
 
 
 def client_channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -193,7 +222,7 @@ def client_channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)).where("key is not null and group_id is not null and mac is not null")
     day = F.unix_millis("ts") - F.pmod(F.unix_millis("ts"), F.lit(DAY_MS))
     boxes = views.select("group_id", day.alias("day_start"), "mac").distinct()
-    owners = _client_table(spark, tables_dir).where("client_id is not null").select(F.col("key").alias("mac"), "client_id")
+    owners = _client_table(spark, inputs.decoded_clients(spark, tables_dir)).where("client_id is not null").select(F.col("key").alias("mac"), "client_id")
     return (
         boxes.join(owners, "mac")
         .groupBy(F.col("group_id").alias("channel"), "day_start")
@@ -201,6 +230,11 @@ def client_channel_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def client_ownership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which account owned each box from when to when."""
+    return ownership_periods(inputs.client_changes(inputs.decoded_clients(spark, tables_dir)))
+
+
 def enrich_events_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewing records tagged with the client version current at their own record time."""
     events = distinct_records(
@@ -210,10 +244,20 @@ def enrich_events_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_as_of(events, materialize(spark, client_versions(changes), "client_versions"))
 
 
-def enrich_viewing_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw JSON viewing reports tagged with their client, straight from both raw topics."""
-    events = distinct_records(valid_records(inputs.parsed_viewing_json(spark, tables_dir)))
-    clients = valid_records(inputs.parsed_client_json(spark, tables_dir)).withColumn("deleted", F.lit(False))
+def enrich_viewing_json(spark: SparkSession, tables_dir: str, rejects: str | None = None) -> DataFrame:
+    """Raw JSON viewing reports tagged with their client, straight from both raw topics.
+
+    Invalid records of both topics go to ``rejects`` with the reason.
+    """
+    reports, changes = inputs.parsed_viewing_json(spark, tables_dir), inputs.parsed_client_json(spark, tables_dir)
+    if rejects is not None:
+        bad = [
+            distinct_records(invalid_records(rows).select(F.lit(topic).alias("topic"), "partition", "offset", "reason"))
+            for topic, rows in ((inputs.EVENT_JSON, reports), (inputs.CLIENT_JSON_TOPIC, changes))
+        ]
+        written_topic(spark, bad[0].unionByName(bad[1]), rejects)
+    events = distinct_records(valid_records(reports))
+    clients = valid_records(changes).withColumn("deleted", F.lit(False))
     table = materialize(spark, latest_by_key(clients), "client_table")
     return enrich(events, table, require_key=False).select("partition", "offset", "ts", "client_mac", "iptv_mac", "client_id")
 
@@ -296,11 +340,16 @@ def _replayed(spark: SparkSession, tables_dir: str, settings: AudienceSettings)
 
 
 def audience_report(
-    spark: SparkSession, tables_dir: str, settings: AudienceSettings = MINUTE, topic: str | None = None
+    spark: SparkSession, tables_dir: str, settings: AudienceSettings = MINUTE, topic: str | None = None, rejects: str | None = None
 ) -> DataFrame:
-    """Distinct boxes per channel per closed window, late reports dropped; the lines go to ``topic`` keyed by channel."""
+    """Distinct boxes per channel per closed window, late reports dropped; the lines go to ``topic`` keyed by channel.
+
+    Undecodable records go to ``rejects`` with the reason.
+    """
+    if rejects is not None:
+        set_aside(spark, rejects, {inputs.EVENT_AVRO: inputs.decoded_viewing(spark, tables_dir)})
     report = aud.closed_audience(_replayed(spark, tables_dir, settings), settings)
-    lines = written_topic(spark, report.withColumnsRenamed({"channel": "key", "line": "value"}), topic, "audience_lines")
+    lines = written_topic(spark, report.withColumnsRenamed({"channel": "key", "line": "value"}), topic)
     return lines.withColumnsRenamed({"key": "channel", "value": "line"})
 
 
@@ -322,7 +371,7 @@ def audience_report_records(
         F.col("window_end").cast("string").alias("window_end"),
     )
     framed = recs.withColumn("value", encode_frame(sid, AUDIENCE_FIELDS, [F.col(f.column) for f in AUDIENCE_FIELDS]))
-    records = written_topic(spark, framed.withColumnRenamed("channel", "key"), topic, "audience_records")
+    records = written_topic(spark, framed.withColumnRenamed("channel", "key"), topic)
     return records.withColumnRenamed("key", "channel")
 
 

@@ -7,7 +7,9 @@ import contextlib
 import os
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -60,6 +62,12 @@ def local_path(path: str) -> str | None:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, on any file system."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def written_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path`` that a writer has completed, on any file system; none if it is missing."""
     jvm = spark.sparkContext._jvm
@@ -80,8 +88,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def _remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Remove a folder that this process made, on whatever file system, when the process ends."""
+_inner = threading.local()
+
+
+def _removal(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Removes a folder that this process made, on whatever file system."""
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
 
     def remove() -> None:
@@ -89,17 +100,34 @@ def _remove_at_exit(spark: SparkSession, path: str) -> None:
             folder = jvm.org.apache.hadoop.fs.Path(path)
             folder.getFileSystem(conf).delete(folder, True)
 
-    atexit.register(remove)
+    return remove
+
+
+@contextlib.contextmanager
+def intermediate_tables() -> Iterator[None]:
+    """Tables that :func:`materialize` writes inside the block are removed at its end."""
+    outer, _inner.removals = getattr(_inner, "removals", None), []
+    try:
+        yield
+    finally:
+        for remove in _inner.removals:
+            remove()
+        _inner.removals = outer
 
 
-def materialize(spark: SparkSession, df, name: str):
-    """Write an intermediate result as Parquet under the shared folder and read it back.
+def materialize(spark: SparkSession, df, name: str, *by: str):
+    """Write an intermediate result as Parquet under the shared folder, in folders by ``by`` if given, and read it back.
 
     Cuts the lineage (a lost executor costs a re-read, not a recomputation)
     and lets several consumers share one computation of ``df``.  The folder is
-    removed when the Python process that made it ends.
+    removed at the end of the surrounding :func:`intermediate_tables`, else when the
+    Python process that made it ends.
     """
     path = run_dir(spark, name)
-    _remove_at_exit(spark, path)
-    df.write.mode("overwrite").parquet(path)
+    removals = getattr(_inner, "removals", None)
+    if removals is None:
+        atexit.register(_removal(spark, path))
+    else:
+        removals.append(_removal(spark, path))
+    df.write.mode("overwrite").partitionBy(*by).parquet(path)
     return spark.read.parquet(path)

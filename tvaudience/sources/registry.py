@@ -1,16 +1,15 @@
 """The schema registry table: ``schema_id``, ``subject``, ``version``, ``schema``.
 
 The registry is a handful of schema versions that does not grow with the data.
-Looking ids up is metadata work, like a registry client call, so the few
-matching ids are fetched to the driver and used as literals.
+Looking ids up is metadata work, like a registry client call, so its few
+rows are fetched to the driver and the ids used as literals.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
 from tvaudience.functions.avro import FIELD_KINDS, AvroField
@@ -26,37 +25,26 @@ REGISTRY_SCHEMA = T.StructType(
 )
 
 
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REGISTRY_SCHEMA).parquet(path)
+def load_registry(spark: SparkSession, tables_dir: str) -> list[Row]:
+    """The registered schema versions, read once for a job that looks up several records."""
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(table_path(tables_dir, "avro_schemas")).collect()
 
 
-def read_registry_from(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_registry(spark, table_path(tables_dir, "avro_schemas"))
+def _versions(registry: list[Row], record_name: str) -> list[Row]:
+    return [row for row in registry if row.schema and json.loads(row.schema).get("name") == record_name]
 
 
-def _record_name(schema: F.Column) -> F.Column:
-    return F.get_json_object(schema, "$.name")
-
-
-def _versions(registry: DataFrame, record_name: str) -> DataFrame:
-    return registry.filter(_record_name(F.col("schema")) == record_name)
-
-
-def schema_ids(registry: DataFrame, record_name: str) -> list[int]:
+def schema_ids(registry: list[Row], record_name: str) -> list[int]:
     """All registered ids whose Avro record is named ``record_name``."""
-    versions = _versions(registry, record_name).select("schema_id")
-    return sorted(int(r.schema_id) for r in versions.collect())
+    return sorted(row.schema_id for row in _versions(registry, record_name))
 
 
-def writer_schema_id(registry: DataFrame, record_name: str) -> int:
+def writer_schema_id(registry: list[Row], record_name: str) -> int:
     """The id of the latest registered version of a record, used when writing."""
-    latest = _versions(registry, record_name).agg(
-        F.max_by("schema_id", F.struct("version", "schema_id")).alias("schema_id")
-    )
-    found = latest.first().schema_id
-    if found is None:
+    found = _versions(registry, record_name)
+    if not found:
         raise ValueError(f"record {record_name} is not registered")
-    return int(found)
+    return max(found, key=lambda row: (row.version, row.schema_id)).schema_id
 
 
 def record_fields(schema: str, columns: dict[str, str]) -> tuple[AvroField, ...]:

@@ -12,14 +12,27 @@ and a stream over the same files see the same columns.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tvaudience.session import local_path, materialize
+from tvaudience.session import local_path
 
 RECORD_ID = ["partition", "offset"]
+BATCH_COLUMN = "batch_id"
+
+
+def batch_folder(output: str, batch_id: int) -> str:
+    """Where a job that writes batch by batch puts one batch."""
+    return f"{output}/{BATCH_COLUMN}={int(batch_id)}"
+
+
+def batch_numbers(folders: Iterable[str], column: str = BATCH_COLUMN) -> list[int]:
+    """The numbers of the folders ``column=N``, ascending."""
+    names = (name.partition("=") for name in folders)
+    return sorted(int(number) for found, _, number in names if found == column)
 
 
 def envelope_schema(value_type: T.DataType) -> T.StructType:
@@ -59,13 +72,13 @@ def read_topic(
     streaming: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Read a topic dump with an explicit envelope schema, as a batch or as a stream."""
+    """Read a topic with an explicit envelope schema, as a batch or as a stream; other columns are left out."""
     if not streaming:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).select(*schema.names)
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(_stream_path(path))
+    return reader.parquet(_stream_path(path)).select(*schema.names)
 
 
 def read_text_topic(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
@@ -91,14 +104,12 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def written_topic(spark: SparkSession, records: DataFrame, topic: str | None, job: str) -> DataFrame:
-    """Write keyed records as a topic table, once, and read them back.
+def written_topic(spark: SparkSession, records: DataFrame, topic: str | None) -> DataFrame:
+    """Write keyed records as a topic table, once, and read them back; without ``topic`` they are returned as they are.
 
-    An existing ``topic`` is an error, so a second run neither doubles nor
-    replaces its records.  Without ``topic`` they go to the shared folder until
-    the process ends.
+    An existing ``topic`` is an error, so a second run neither doubles nor replaces its records.
     """
     if topic is None:
-        return materialize(spark, records, job)
+        return records
     records.write.mode("errorifexists").parquet(topic)
     return spark.read.parquet(topic)

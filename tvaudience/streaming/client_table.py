@@ -22,7 +22,8 @@ from pyspark.sql import types as T
 
 from tvaudience.operators.changelog import latest_by_key
 from tvaudience.session import written_folders
-from tvaudience.streaming.runner import BATCH_COLUMN, StreamPaths, Trigger, batch_folder, start_batch_writer, write_batch
+from tvaudience.sources.topics import BATCH_COLUMN, batch_folder, batch_numbers
+from tvaudience.streaming.runner import StreamPaths, Trigger, start_batch_writer, write_batch
 
 CHANGE_SCHEMA = T.StructType(
     [
@@ -75,8 +76,7 @@ def start_client_table(
 
 def _complete(spark: SparkSession, folder: str, column: str) -> list[int]:
     """Numbers of the completely written folders ``column=N`` in ``folder``."""
-    names = (name.partition("=") for name in written_folders(spark, folder))
-    return sorted(int(number) for found, _, number in names if found == column)
+    return batch_numbers(written_folders(spark, folder), column)
 
 
 def _changes_up_to(spark: SparkSession, table: str, up_to_batch: int | None) -> DataFrame:
@@ -95,9 +95,25 @@ def _changes_up_to(spark: SparkSession, table: str, up_to_batch: int | None) ->
     return spark.read.schema(CHANGE_SCHEMA).parquet(*folders)
 
 
-def read_current_clients(spark: SparkSession, table: str) -> DataFrame:
-    """The current client table: latest published change per key, deletes removed."""
-    return latest_by_key(_changes_up_to(spark, table, None)).drop("deleted")
+def read_current_clients(spark: SparkSession, table: str, version: int | None = None) -> DataFrame:
+    """The client table: latest published change per key, deletes removed; as it was at ``version`` if one is given.
+
+    A version is the number of the last micro-batch that it holds, -1 for none.
+    """
+    return latest_by_key(_changes_up_to(spark, table, version)).drop("deleted")
+
+
+def pinned_version(spark: SparkSession, table: str, output: str, batch_id: int) -> int:
+    """The version of the client table that micro-batch ``batch_id`` of a job uses: the newest when it first runs.
+
+    It is written to ``_client_versions`` in the job's output, which a repeated micro-batch reads.
+    """
+    log = f"{output}/_client_versions"
+    if batch_id not in _complete(spark, log, BATCH_COLUMN):
+        published = _complete(spark, table, BATCH_COLUMN)
+        newest = spark.createDataFrame([(published[-1] if published else -1,)], "version int")
+        write_batch(newest.coalesce(1), log, batch_id)
+    return spark.read.parquet(batch_folder(log, batch_id)).first().version
 
 
 def compact(spark: SparkSession, table: str, up_to_batch: int) -> None:

@@ -15,19 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tvaudience.session import run_dir
-from tvaudience.sources.topics import RECORD_ID
-
-BATCH_COLUMN = "batch_id"
+from tvaudience.session import intermediate_tables, run_dir
+from tvaudience.sources.topics import BATCH_COLUMN, RECORD_ID, batch_folder
 
 
 @dataclass(frozen=True)
 class Trigger:
     """How a query is driven: drain what is available (optionally a few files per batch) or run on a timer."""
 
-    available_now: bool = True
     processing_time: str | None = None
 
+    @property
+    def available_now(self) -> bool:
+        return self.processing_time is None
+
     def apply(self, writer):
         if self.processing_time:
             return writer.trigger(processingTime=self.processing_time)
@@ -65,10 +66,6 @@ def start_file_sink(
     return trigger.apply(writer).start()
 
 
-def batch_folder(output: str, batch_id: int) -> str:
-    return f"{output}/{BATCH_COLUMN}={int(batch_id)}"
-
-
 def write_batch(df: DataFrame, output: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own folder, replacing what a failed attempt left."""
     df.write.mode("overwrite").parquet(batch_folder(output, batch_id))
@@ -82,8 +79,13 @@ def start_batch_writer(
     output_mode: str = "append",
     name: str | None = None,
 ) -> StreamingQuery:
-    """Run ``handle(batch, batch_id)`` for each micro-batch, with a checkpoint."""
-    writer = df.writeStream.foreachBatch(handle).option("checkpointLocation", paths.checkpoint).outputMode(
+    """Run ``handle(batch, batch_id)`` for each micro-batch, with a checkpoint; its intermediate tables go when it is done."""
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with intermediate_tables():
+            handle(batch, batch_id)
+
+    writer = df.writeStream.foreachBatch(run).option("checkpointLocation", paths.checkpoint).outputMode(
         output_mode
     )
     if name:
