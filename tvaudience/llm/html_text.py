@@ -6,7 +6,9 @@ pages of a host are merged into one style tree whose nodes are paths of tags and
 classes.  Copies and later versions of a page say nothing about the template, so
 each page is merged once.  A node whose presentation and content are the same on most pages
 belongs to the template: the entropy of what it holds across pages is low, and so
-is its importance.  Branches of low importance are removed from every page.
+is its importance.  A branch is as important as the most important node in it.
+Whole branches of low importance are removed from every page, with what only few
+pages have there, such as the menu item of the page itself.
 """
 
 from __future__ import annotations
@@ -26,12 +28,17 @@ MANY_PAGES = 10
 DOUBT = 0.6
 #: Least importance of a branch outside, and inside, an article.
 KEEP_OUTSIDE, KEEP_INSIDE = 0.4, 0.1
+#: An article is a teaser if the text outside articles is longer by more than this factor.
+TEASER = 4
+#: Share of a branch's text that may stand on nodes of too few pages to be judged, for the branch to go as a whole.
+RARE_SHARE = 0.1
 #: Share of a node's importance that its presentation has; its content has the rest.
 PRESENTATION_SHARE = 0.2
 
-_UNSEEN = "script|style|noscript|template|textarea|title|iframe|svg|math|select|object|button"
+_UNSEEN = "script|style|noscript|template|textarea|title|iframe|svg|annotation|annotation-xml|select|object|button"
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_UNSEEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg(?=[\s/])(?:[^>\"']|\"[^\"]*\"|'[^']*')*?/>"
+    rf"|<({_UNSEEN})(?=[\s/>])(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<(/?)([a-z][^\s/>]*)([^>]*)>|<[!?/][^>]*>",
     re.S | re.I,
 )
@@ -49,11 +56,21 @@ _NEVER = frozenset("head nav footer aside menu dialog".split())
 _WHOLE = frozenset({"html", "body"}) | _ARTICLE
 #: Words in a class, id or role that name menus, notices, adverts and reader comments.
 _NAMES = frozenset(
-    "ad ads advert adverts advertisement sponsor sponsored promo promotion banner menu nav navbar navigation breadcrumb breadcrumbs "
-    "sidebar footer masthead cookie cookies consent notice popup modal newsletter subscribe signup login search comment comments "
-    "disqus related recommended share sharing social widget pagination pager complementary contentinfo skip".split()
+    "ads advert adverts advertisement sponsor sponsored menu nav navbar navigation breadcrumb breadcrumbs sidebar footer masthead "
+    "cookie cookies comments disqus newsletter pagination pager complementary contentinfo".split()
+)
+#: Words that do so only in names without a word of another kind: ``search-box``, not ``search-for-life``.
+_VAGUE = frozenset(
+    "ad promo promotion banner consent notice popup modal subscribe signup login search comment related recommended share sharing "
+    "social widget skip".split()
 )
 _PAGE_NAMES = frozenset({"header", "topbar", "toolbar"})
+#: Words for parts of any page.
+_ANYWHERE = frozenset(
+    "area article bar block body bottom box button buttons col column container content entry fixed form global group header heading icon "
+    "icons id inner item items js left link links list main message mobile outer page panel post posts primary region right row secondary "
+    "section single site slot small sticky title top topbar unit us wp wrap wrapper".split()
+)
 #: Words that make a name tell of the layout instead: ``has-sidebar``, or one of each as in ``content-sidebar-wrap``.
 _LAYOUT = frozenset("has no not with without layout".split())
 _TEXT_PART, _AROUND = frozenset("content main page site".split()), frozenset("wrap wrapper container inner".split())
@@ -61,10 +78,20 @@ _ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)"
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
-def _named_aside(names: list[set[str]], inside: bool) -> bool:
-    """Whether one of an element's names, each a set of words, says that it holds something else than the text."""
-    aside = _NAMES if inside else _NAMES | _PAGE_NAMES
-    return any(words & aside and not words & _LAYOUT and not (words & _TEXT_PART and words & _AROUND) for words in names)
+def _named_aside(names: list[tuple[str, set[str]]], inside: bool) -> bool:
+    """Whether one of an element's names says that it holds something else than the text.
+
+    ``names`` has the attribute and the words of each name.  An id in an article is
+    often made from a heading, so it counts only if all its words are names of page parts.
+    """
+    clear = _NAMES if inside else _NAMES | _PAGE_NAMES
+    for attribute, words in names:
+        if words & _LAYOUT or (words & _TEXT_PART and words & _AROUND):
+            continue
+        plain = not words - _NAMES - _VAGUE - _ANYWHERE
+        if words & clear and (plain or not inside or attribute != "id") or plain and words & _VAGUE:
+            return True
+    return False
 
 
 def _around_text(blocks: list[tuple[str, str, bool, frozenset]], marks: list[tuple[str, frozenset]]) -> frozenset:
@@ -126,9 +153,9 @@ def page_blocks(source: str | None) -> list[tuple[str, str, bool]]:
             continue
         _, path, inside, hidden, aside = stack[-1]
         if tag in _BLOCK:
-            named = [v.strip("\"'") for _, v in _ATTRIBUTE.findall(token[4] or token[7] or "")]
-            names = [{w.lower() for w in _NAME_WORD.findall(name)} for v in named for name in v.split()]
-            path = f"{path}>{tag}{'.'.join(['', *sorted(set().union(*names))])}"
+            named = [(kind.lower(), v.strip("\"'")) for kind, v in _ATTRIBUTE.findall(token[4] or token[7] or "")]
+            names = [(kind, {w.lower() for w in _NAME_WORD.findall(name)}) for kind, v in named for name in v.split()]
+            path = f"{path}>{tag}{'.'.join(['', *sorted(set().union(*(words for _, words in names)))])}"
             hidden = hidden or tag in _NEVER
             if tag not in _WHOLE and (tag == "form" or (tag == "header" and not inside) or _named_aside(names, inside)):
                 aside |= {at}
@@ -140,31 +167,53 @@ def page_blocks(source: str | None) -> list[tuple[str, str, bool]]:
     end_block()
     around = _around_text(blocks, marks)
     shown = [(path, text, inside) for path, text, inside, aside in blocks if aside <= around]
-    return [b for b in shown if b[2]] if any(b[2] for b in shown) else shown
+    if not shown:  # whatever the names say, the page's text is somewhere
+        shown = [(path, text, inside) for path, text, inside, _ in blocks]
+    # A teaser may be an article too, beside a story that is none.
+    length = {part: sum(len(text) for _, text, inside in shown if inside == part) for part in (True, False)}
+    story_outside = length[False] > TEASER * length[True]
+    return [b for b in shown if b[2] != story_outside]
+
+
+def branches(path: Column) -> Column:
+    """The paths of a node and of all elements around it."""
+    steps = F.split(path, ">")
+    return F.transform(F.sequence(F.lit(2), F.greatest(F.size(steps), F.lit(2))), lambda n: F.array_join(F.slice(steps, 1, n), ">"))
 
 
 def template_branches(pages: DataFrame) -> DataFrame:
-    """``(host, path, in_article)`` of low-importance branches.
+    """``(host, branch)`` of the branches that hold nothing but the template of their site.
 
-    ``pages`` has one row for each distinct page: host, and ``nodes`` with path, in_article, and
-    hashes ``presentation`` and ``content`` of how the node looks and what it holds.  A site of
-    one page has no such branches, as nothing tells its template from its text.
+    ``pages`` has one row for each distinct page: host, and ``nodes`` with path, in_article, the
+    number of ``chars``, a number ``presentation`` for how the node looks and hashes ``contents`` of the
+    different texts it holds.  A site of one page has no such branches, as nothing tells its template from its text.
     """
     key = ["host", "path", "in_article"]
     nodes = pages.select("host", F.inline("nodes"))
     sites = pages.groupBy("host").agg(F.count(F.lit(1)).alias("site_pages")).where("site_pages > 1")
-    counts = nodes.groupBy(key).agg(F.count(F.lit(1)).alias("pages")).where("pages > 1").join(sites, "host")
-    judged = counts.where((F.col("pages") >= MANY_PAGES) | (2 * F.col("pages") >= F.col("site_pages")))
-
-    def entropy(value: str) -> DataFrame:
-        counts = nodes.groupBy(*key, value).agg(F.count(F.lit(1)).alias("n"))
-        return counts.groupBy(key).agg(F.sum(F.col("n") * F.log("n")).alias(value))
-
-    merged = judged.join(entropy("presentation"), key).join(entropy("content"), key)
-    of = lambda value: 1 - F.col(value) / (F.col("pages") * F.log("pages"))
+    counts = nodes.groupBy(key).agg(F.count(F.lit(1)).alias("pages"), F.sum("chars").alias("chars")).join(sites, "host")
+
+    # How far the looks and the texts of a node are shared by its pages: 0 if all differ, log(pages) if all are
+    # the same; the entropy's counterpart.  A text counts wherever the site has it, as menus mark the page's own item.
+    looks = nodes.groupBy(*key, "presentation").agg(F.count(F.lit(1)).alias("n"))
+    looks = looks.groupBy(key).agg((F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias("presentation"))
+    on_site = pages.select("host", F.explode(F.array_distinct(F.flatten("nodes.contents"))).alias("text"))
+    on_site = on_site.groupBy("host", "text").agg(F.count(F.lit(1)).alias("text_pages"))
+    texts = nodes.select(*key, F.explode("contents").alias("text")).groupBy(*key, "text").agg(F.count(F.lit(1)).alias("n"))
+    texts = texts.join(on_site, ["host", "text"]).join(counts.select(*key, "pages"), key)
+    shared = F.col("n") * F.log(F.least("text_pages", "pages"))
+    texts = texts.groupBy(key).agg((F.sum(shared) / F.sum("n")).alias("content"))
+    merged = counts.join(looks, key).join(texts, key)
+    of = lambda value: 1 - F.col(value) / F.log("pages")
     importance = PRESENTATION_SHARE * of("presentation") + (1 - PRESENTATION_SHARE) * of("content")
     importance += (1 - importance) * DOUBT / F.col("pages")
-    return merged.where(importance < F.when(F.col("in_article"), KEEP_INSIDE).otherwise(KEEP_OUTSIDE)).select(key)
+    judged = (F.col("pages") > 1) & ((F.col("pages") >= MANY_PAGES) | (2 * F.col("pages") >= F.col("site_pages")))
+    low = F.when(judged, importance < F.when(F.col("in_article"), KEEP_INSIDE).otherwise(KEEP_OUTSIDE))
+    inside = merged.select("host", F.explode(branches(F.col("path"))).alias("branch"), low.alias("low"), "chars")
+    judged_branches = inside.groupBy("host", "branch").agg(
+        F.bool_and("low").alias("low"), F.sum(F.when(F.col("low").isNull(), F.col("chars")).otherwise(0)).alias("rare"), F.sum("chars").alias("chars")
+    )
+    return judged_branches.where(F.col("low") & (F.col("rare") <= RARE_SHARE * F.col("chars"))).select("host", "branch")
 
 
 def _distinct_pages(parsed: DataFrame) -> DataFrame:
@@ -176,7 +225,8 @@ def _distinct_pages(parsed: DataFrame) -> DataFrame:
     def node(key: Column) -> Column:
         texts = F.filter("blocks", lambda b: b["path"] == key["path"])["text"]
         return F.struct(
-            key["path"].alias("path"), key["in_article"].alias("in_article"), F.size(texts).alias("presentation"), F.xxhash64(texts).alias("content")
+            key["path"].alias("path"), key["in_article"].alias("in_article"), F.size(texts).alias("presentation"), F.array_distinct(F.transform(texts, lambda t: F.xxhash64(t))).alias("contents"),
+            F.length(F.array_join(texts, "")).alias("chars"),
         )
 
     keys = F.array_distinct(F.transform("blocks", lambda b: F.struct(b["path"].alias("path"), b["in_article"].alias("in_article"))))
@@ -202,8 +252,8 @@ def main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", h
     parsed = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), host.alias("host"), parse(F.col(html_col)).alias("blocks"))
     parsed = materialize(pages.sparkSession, parsed, "page_blocks")
     noise = materialize(pages.sparkSession, template_branches(_distinct_pages(parsed)), "template_branches")
-    by_host = noise.groupBy("host").agg(F.collect_set(F.struct("path", "in_article")).alias("noise"))
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("noise", F.struct(b["path"].alias("path"), b["in_article"].alias("in_article"))), F.lit(False)))
+    by_host = noise.groupBy("host").agg(F.collect_set("branch").alias("noise"))
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.arrays_overlap("noise", branches(b["path"])), F.lit(False)))
     text = F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n")
     found = parsed.join(by_host, "host", "left").select(F.col("id").alias(id_col), F.col("url").alias(url_col), text.alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("long"))
