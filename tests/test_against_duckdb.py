@@ -27,6 +27,12 @@ CASES = [
     (jobs.audience_range_lookup, q.CHANNEL_HOUR_AUDIENCE_SQL),
     (jobs.viewer_sets_export, q.VIEWER_SETS_SQL),
     (jobs.viewer_sets_import, q.EXPANDED_VIEWER_SETS_SQL),
+    (jobs.viewing_sessions, q.VIEWING_SESSIONS_SQL),
+    (jobs.channel_reach_buildup, q.REACH_BUILDUP_SQL),
+    (jobs.channel_overlap, q.CHANNEL_OVERLAP_SQL),
+    (jobs.unmatched_boxes, q.UNMATCHED_BOXES_SQL),
+    (jobs.client_ownership_history, q.OWNERSHIP_PERIODS_SQL),
+    (jobs.archive_viewing_topic, q.ARCHIVED_HOURS_SQL),
 ]
 
 

@@ -315,3 +315,80 @@ DISTINCT_CHANNEL_BOX_MINUTES_SQL = f"""
 WITH {_VIEWS}, {_VIEWING_ROWS}
 SELECT DISTINCT group_id, mac, {_ts('ts_ms // 60000 * 60000')} AS window_start FROM ev_ok
 """
+
+# ---------------------------------------------------------------- viewers over time
+
+VIEWING_SESSIONS_SQL = f"""
+WITH {_VIEWS}, {_VIEWING_ROWS},
+r AS (SELECT DISTINCT mac, group_id, ts FROM ev_ok WHERE mac IS NOT NULL AND group_id IS NOT NULL),
+b AS (SELECT *, lag(group_id) OVER w AS last_channel, lag(ts) OVER w AS last_ts FROM r WINDOW w AS (PARTITION BY mac ORDER BY ts, group_id)),
+n AS (
+  SELECT *, sum(CASE WHEN last_channel = group_id AND epoch_us(ts) - epoch_us(last_ts) <= 600000000 THEN 0 ELSE 1 END)
+            OVER (PARTITION BY mac ORDER BY ts, group_id) AS session
+  FROM b
+)
+SELECT mac, group_id AS channel, min(ts) AS session_start, max(ts) AS session_end, count(*) AS reports
+FROM n GROUP BY mac, group_id, session
+"""
+
+REACH_BUILDUP_SQL = f"""
+WITH {_VIEWS}, {_VIEWING_ROWS},
+h AS (
+  SELECT DISTINCT group_id AS channel, mac IS NULL AS unnamed, coalesce(mac, '') AS box, ts_ms // 3600000 * 3600000 AS hour_start
+  FROM ev_ok WHERE group_id IS NOT NULL
+),
+f AS (
+  SELECT *, row_number() OVER (PARTITION BY channel, unnamed, box, hour_start // 86400000 ORDER BY hour_start) = 1 AS is_new FROM h
+),
+c AS (SELECT channel, hour_start, count(*) AS hour_reach, count(*) FILTER (is_new) AS new_boxes FROM f GROUP BY ALL)
+SELECT *, sum(new_boxes) OVER (PARTITION BY channel, hour_start // 86400000 ORDER BY hour_start)::BIGINT AS day_reach FROM c
+"""
+
+CHANNEL_OVERLAP_SQL = f"""
+WITH {_VIEWS}, {_VIEWING_ROWS},
+s AS (
+  SELECT DISTINCT ts_ms // 86400000 * 86400000 AS day_start, group_id, mac FROM ev_ok WHERE group_id IS NOT NULL AND mac IS NOT NULL
+),
+n AS (SELECT day_start, group_id, count(*) AS boxes FROM s GROUP BY ALL),
+p AS (
+  SELECT day_start, a.group_id AS channel_a, b.group_id AS channel_b, count(*) AS shared_boxes
+  FROM s a JOIN s b USING (day_start, mac) WHERE a.group_id < b.group_id GROUP BY ALL
+)
+SELECT p.day_start, channel_a, channel_b, x.boxes AS boxes_a, y.boxes AS boxes_b, shared_boxes
+FROM p JOIN n x ON x.day_start = p.day_start AND x.group_id = channel_a JOIN n y ON y.day_start = p.day_start AND y.group_id = channel_b
+"""
+
+UNMATCHED_BOXES_SQL = f"""
+WITH {_VIEWS}, {_VIEWING_ROWS}, {_CLIENTS}, {_CHANGES},
+live AS (
+  SELECT key FROM cl_ok WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY "offset" DESC, "partition" DESC) = 1 AND NOT deleted
+),
+plain AS (
+  SELECT lower(regexp_replace(key, '[^A-Za-z0-9]', '', 'g')) AS plain, min(key) AS similar_key FROM live GROUP BY 1
+),
+boxes AS (
+  SELECT mac, count(*) AS reports, min(ts) AS first_seen, max(ts) AS last_seen
+  FROM ev_ok WHERE key IS NOT NULL AND mac IS NOT NULL AND mac NOT IN (SELECT key FROM live) GROUP BY mac
+)
+SELECT mac, reports, first_seen, last_seen, similar_key
+FROM boxes LEFT JOIN plain ON plain.plain <> '' AND plain.plain = lower(regexp_replace(mac, '[^A-Za-z0-9]', '', 'g'))
+"""
+
+OWNERSHIP_PERIODS_SQL = f"""
+WITH {_CLIENTS}, {_CHANGES},
+s AS (
+  SELECT * FROM cl_ok WHERE key IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY key, ts ORDER BY "offset" DESC, "partition" DESC) = 1
+),
+o AS (SELECT key, ts, deleted, CASE WHEN deleted THEN '-' WHEN client_id IS NULL THEN '?' ELSE '=' || client_id END AS owner, client_id FROM s),
+c AS (SELECT * FROM o QUALIFY owner IS DISTINCT FROM lag(owner) OVER (PARTITION BY key ORDER BY ts)),
+p AS (SELECT *, lead(ts) OVER (PARTITION BY key ORDER BY ts) AS valid_to FROM c)
+SELECT key, client_id, ts AS valid_from, valid_to FROM p WHERE NOT deleted
+"""
+
+ARCHIVED_HOURS_SQL = """
+WITH r AS (SELECT DISTINCT epoch_ms(ts) // 3600000 * 3600000 AS hour_start, "partition", "offset" FROM tv_event_json)
+SELECT hour_start, "partition", count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset
+FROM r GROUP BY hour_start, "partition"
+"""

@@ -28,6 +28,7 @@ from tvaudience.operators.changelog import changes_between, latest_by_key
 from tvaudience.operators.decode import decode_versions, frame_errors, with_writer
 from tvaudience.operators.dedup import first_per_window
 from tvaudience.operators.enrich import client_versions, enrich, enrich_as_of, ownership_periods, with_enriched_value
+from tvaudience.operators.enrich import unmatched_boxes as boxes_without_client
 from tvaudience.operators.ingest import (
     CLIENT_AVRO,
     client_records,
@@ -38,6 +39,9 @@ from tvaudience.operators.ingest import (
     valid_records,
     viewing_records,
 )
+from tvaudience.operators.reach import add_viewer_sets, reach_buildup
+from tvaudience.operators.reach import channel_overlap as shared_boxes
+from tvaudience.operators.sessions import viewing_sessions as sessions_of
 from tvaudience.operators.switches import channel_switches as switches_between
 from tvaudience.operators.viewer_sets import export_sets, import_sets
 from tvaudience.plans import inputs
@@ -235,6 +239,14 @@ def client_ownership_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ownership_periods(inputs.client_changes(inputs.decoded_clients(spark, tables_dir)))
 
 
+def unmatched_boxes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes whose reports the enrichment drops, and the client key that would match but for its spelling."""
+    registry = load_registry(spark, tables_dir)
+    views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir, registry=registry))
+    events = distinct_records(views.select("partition", "offset", "key", "ts", "mac"))
+    return boxes_without_client(events, _client_table(spark, inputs.decoded_clients(spark, tables_dir, registry=registry)))
+
+
 def enrich_events_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Viewing records tagged with the client version current at their own record time."""
     events = distinct_records(
@@ -271,6 +283,24 @@ def channel_switches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return switches_between(distinct_records(views.select("partition", "offset", "ts", "group_id", "mac")))
 
 
+def viewing_sessions(spark: SparkSession, tables_dir: str, gap_ms: int = 600_000) -> DataFrame:
+    """How long each box stayed on a channel: its reports joined into sessions."""
+    views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)).where("group_id is not null and mac is not null")
+    return sessions_of(views, gap_ms)
+
+
+def channel_reach_buildup(spark: SparkSession, tables_dir: str, sets: str | None = None) -> DataFrame:
+    """How each channel's exact daily reach builds up by hour; the viewer sets stay in ``sets`` for longer periods."""
+    sets = sets or run_dir(spark, "viewer_sets")
+    add_viewer_sets(inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)), sets)
+    return reach_buildup(spark, sets)
+
+
+def channel_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Boxes that every two channels share per UTC day."""
+    return shared_boxes(inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir)))
+
+
 def audience_distinct_viewers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact distinct boxes per channel and minute over all decodable records."""
     views = inputs.viewing_rows(inputs.decoded_viewing(spark, tables_dir))

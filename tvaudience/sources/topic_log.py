@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tvaudience.session import materialize, written_folders
+from tvaudience.operators.numbering import numbered
+from tvaudience.session import written_folders
 from tvaudience.sources.topics import BATCH_COLUMN, batch_folder, batch_numbers
 
 #: Partitions of a new topic.
@@ -36,28 +37,19 @@ def append_batch(records: DataFrame, topic: str, batch_id: int, order: Sequence[
     them.  Records of a partition stand in the order of ``order``, which should tell
     them apart.  Null keys share a partition.
 
-    Positions come from a sort by ranges and the sizes of its parts, so a partition
-    that holds most records is still numbered by many tasks.
+    A partition that holds most records is still numbered by many tasks.
     """
     spark = records.sparkSession
     if batch_id in batch_numbers(written_folders(spark, topic)):
         return
     place = F.pmod(F.xxhash64("key"), F.lit(partitions)).cast("int")
-    by = ["partition", *order]
-    rows = records.withColumn("partition", place).repartitionByRange(*by).sortWithinPartitions(*by)
-    # The id counts on within a sorted part; its upper bits are the number of the part.
-    rows = materialize(spark, rows.withColumn("__id", F.monotonically_increasing_id()), "topic_batch")
-    part = F.shiftright("__id", 33)
-    sizes = rows.groupBy("partition", part.alias("__part")).agg(F.count("*").alias("size"), F.min("__id").alias("first"))
-    before = Window.partitionBy("partition").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    lengths = _lengths(spark, topic, batch_id).withColumnRenamed("length", "start")
-    shift = F.coalesce("start", F.lit(0)) + F.coalesce(F.sum("size").over(before), F.lit(0)) - F.col("first")
-    # One row for each sorted part and partition that meet: at most the number of both together.
-    shifts = sizes.join(lengths, "partition", "left").select("partition", "__part", shift.alias("__shift"))
-    placed = rows.withColumn("__part", part).join(F.broadcast(shifts), ["partition", "__part"])
-    placed = placed.withColumn("offset", F.col("__id") + F.col("__shift")).drop("__id", "__part", "__shift")
+    rows = numbered(records.withColumn("partition", place), order, ["partition"], "offset")
+    # One row for each partition of the topic.
+    lengths = _lengths(spark, topic, batch_id)
+    placed = rows.join(F.broadcast(lengths), "partition", "left")
+    placed = placed.withColumn("offset", F.col("offset") + F.coalesce("length", F.lit(0))).drop("length")
 
-    grown = sizes.select("partition", F.col("size").alias("length")).unionByName(_lengths(spark, topic, batch_id))
+    grown = rows.groupBy("partition").agg(F.count("*").alias("length")).unionByName(lengths)
     ends = grown.groupBy("partition").agg(F.sum("length").alias("length"))
     # Lengths first: only a complete batch makes the next one read them.
     ends.coalesce(1).write.mode("overwrite").parquet(batch_folder(f"{topic}/_ends", batch_id))
