@@ -22,8 +22,6 @@ from pyspark.sql import functions as F
 
 from tvaudience.session import materialize
 
-#: A node is judged when it is on this many pages, or on two or more and at least half of its site's.
-MANY_PAGES = 10
 #: Importance that a node has for want of evidence, divided by its pages: few equal pages may be chance.
 DOUBT = 0.6
 #: Least importance of a branch outside, and inside, an article.
@@ -186,7 +184,8 @@ def template_branches(pages: DataFrame) -> DataFrame:
 
     ``pages`` has one row for each distinct page: host, and ``nodes`` with path, in_article, the
     number of ``chars``, a number ``presentation`` for how the node looks and hashes ``contents`` of the
-    different texts it holds.  A site of one page has no such branches, as nothing tells its template from its text.
+    different texts it holds.  Nodes are judged if they are on at least half of the site's pages, be
+    it small or large.  A site of one page has no such branches, as nothing tells its template from its text.
     """
     key = ["host", "path", "in_article"]
     nodes = pages.select("host", F.inline("nodes"))
@@ -200,14 +199,12 @@ def template_branches(pages: DataFrame) -> DataFrame:
     on_site = pages.select("host", F.explode(F.array_distinct(F.flatten("nodes.contents"))).alias("text"))
     on_site = on_site.groupBy("host", "text").agg(F.count(F.lit(1)).alias("text_pages"))
     texts = nodes.select(*key, F.explode("contents").alias("text")).groupBy(*key, "text").agg(F.count(F.lit(1)).alias("n"))
-    texts = texts.join(on_site, ["host", "text"]).join(counts.select(*key, "pages"), key)
-    shared = F.col("n") * F.log(F.least("text_pages", "pages"))
-    texts = texts.groupBy(key).agg((F.sum(shared) / F.sum("n")).alias("content"))
+    texts = texts.join(on_site, ["host", "text"]).groupBy(key).agg((F.sum(F.col("n") * F.log("text_pages")) / F.sum("n")).alias("content"))
     merged = counts.join(looks, key).join(texts, key)
-    of = lambda value: 1 - F.col(value) / F.log("pages")
+    of = lambda value: F.greatest(F.lit(0), 1 - F.col(value) / F.log("pages"))
     importance = PRESENTATION_SHARE * of("presentation") + (1 - PRESENTATION_SHARE) * of("content")
     importance += (1 - importance) * DOUBT / F.col("pages")
-    judged = (F.col("pages") > 1) & ((F.col("pages") >= MANY_PAGES) | (2 * F.col("pages") >= F.col("site_pages")))
+    judged = (F.col("pages") > 1) & (2 * F.col("pages") >= F.col("site_pages"))
     low = F.when(judged, importance < F.when(F.col("in_article"), KEEP_INSIDE).otherwise(KEEP_OUTSIDE))
     inside = merged.select("host", F.explode(branches(F.col("path"))).alias("branch"), low.alias("low"), "chars")
     judged_branches = inside.groupBy("host", "branch").agg(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tvaudience.llm.rows import text_or_empty, word_count
+from tvaudience.session import materialize
 
 #: Phrases that must stand word for word, with their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -132,6 +133,7 @@ def license_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     merged = merged.withColumn("places", F.array_distinct("pairs_found.place"))
     known = F.array_union("places", F.transform("places", lambda place: place + 1))
     merged = merged.where(F.size(F.array_except("must", known)) == 0).withColumn("found", F.size("places"))
+    merged = materialize(docs.sparkSession, merged.drop("must", "places"), "license_spans")
     # Every pair of the text goes to one loosely quoted notice; one that keeps less than half of its own was part of another.
     most = Window.partitionBy("id", "position").orderBy(F.desc("found"), F.desc(F.col("found") / F.col("pairs")), "notice", "span")
     loose = merged.where(~F.col("exact") & (F.col("found") >= MIN_COVER * F.col("pairs")))

@@ -33,9 +33,9 @@ LOOK_ALIKES = {
 LOOK_ALIKE_COST = 1.0
 REPEAT_COST = 0.5
 JOIN_COST = 1.0
-#: Labelled documents that the classifier is fitted on, and the features it may use.
+#: Labelled documents that the classifier is fitted on, and toxic ones that a feature must occur in.
 TRAINING_ROWS = 12_000
-FEATURES = 300
+SEEN_TOXIC = 2
 PREFIXES = (3, 4, 5, 6)
 EMPTY_WEIGHT = 0.1
 REJECT_FROM = 0.7
@@ -168,26 +168,26 @@ def _training_sample(docs: DataFrame, labels: DataFrame, rows: int, costs: list[
     return docs.join(F.broadcast(chosen), "id").select("id", "toxic", features("text").alias("features"))
 
 
-def fit_weights(rows: list[np.ndarray], toxic: np.ndarray, features: int, steps: int = 300) -> tuple[np.ndarray, float]:
-    """Logistic regression with a small penalty, by gradient steps with momentum.
+def fit_weights(rows: list[np.ndarray], toxic: np.ndarray, odds: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
+    """Logistic regression over the features ``rows`` of each document, by gradient steps with momentum.
 
+    A feature enters with the square of ``odds``, its log odds in toxic documents.
+    So features that tell little hardly count however many they are, and none has to be left out.
     Toxic documents are rare, so each weighs the square root of their odds more.
     A text without any feature counts as a clean example of weight ``EMPTY_WEIGHT``.
     """
-    x = np.zeros((len(rows), features), np.float32)
-    for i, on in enumerate(rows):
-        x[i, on] = 1
-    scale = 1 / np.sqrt(np.maximum(x.sum(1), 1))[:, None]
-    w, b, vw, vb = np.zeros(features), math.log((toxic.mean() + 1e-3) / (1 - toxic.mean() + 1e-3)), 0.0, 0.0
-    x *= scale
+    on, of = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
+    x = (odds[on] ** 2 / np.sqrt(np.bincount(of, minlength=len(rows)))[of]).astype(np.float32)
+    w, b, vw, vb = np.zeros(len(odds)), math.log((toxic.mean() + 1e-3) / (1 - toxic.mean() + 1e-3)), 0.0, 0.0
     weight = np.where(toxic == 1, math.sqrt((1 - toxic.mean()) / toxic.mean()), 1.0)
     weight /= weight.sum()
     for _ in range(steps):
-        off = 1 / (1 + np.exp(-np.clip(x @ w + b, -30, 30))) - toxic
+        off = 1 / (1 + np.exp(-np.clip(np.bincount(of, x * w[on], len(rows)) + b, -30, 30))) - toxic
         off *= weight
-        vw, vb = 0.9 * vw - 2 * (x.T @ off + 1e-5 * w), 0.9 * vb - 2 * (off.sum() + EMPTY_WEIGHT / (1 + math.exp(-b)))
+        vw = 0.9 * vw - 2 * (np.bincount(on, x * off[of], len(odds)) + 1e-5 * w)
+        vb = 0.9 * vb - 2 * (off.sum() + EMPTY_WEIGHT / (1 + math.exp(-b)))
         w, b = w + vw, b + vb
-    return w, float(b)
+    return w * odds**2, float(b)
 
 
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", rows: int = TRAINING_ROWS) -> dict:
@@ -204,12 +204,13 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         return {"costs": costs, "weights": {}, "base": math.log((toxic + 0.5) / (total - toxic + 0.5))}
     tally = sample.select("toxic", F.explode("features").alias("f")).groupBy("f").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
     odds = F.log((F.col("bad") + 0.1) / (toxic + 0.2)) - F.log((F.col("n") - F.col("bad") + 0.1) / (total - toxic + 0.2))
-    best = tally.where("bad >= 2").orderBy((F.col("bad") * odds).desc(), "f").limit(FEATURES)
-    number = {r["f"]: i for i, r in enumerate(best.collect())}
-    used = F.array(*map(F.lit, number)) if number else F.array().cast("array<string>")
-    seen = sample.orderBy("id").select("toxic", F.array_intersect("features", used).alias("on")).collect()
-    w, b = fit_weights([np.array([number[f] for f in r["on"]], int) for r in seen], np.array([r["toxic"] for r in seen], float), max(1, len(number)))
-    return {"costs": costs, "weights": {f: float(w[i]) for f, i in number.items()}, "base": b}
+    # At most the features of the training rows, whatever the size of the corpus.
+    used = tally.where(F.col("bad") >= SEEN_TOXIC).select("f", odds.alias("odds")).orderBy("f").toPandas()
+    number = {f: i for i, f in enumerate(used["f"])}
+    seen = sample.orderBy("id").select("toxic", "features").toLocalIterator()
+    rows, marks = zip(*((np.array([number[f] for f in r["features"] if f in number], np.int32), r["toxic"]) for r in seen), strict=True)
+    w, b = fit_weights(list(rows), np.array(marks, float), used["odds"].to_numpy(float))
+    return {"costs": costs, "weights": dict(zip(number, w.tolist(), strict=True)), "base": b}
 
 
 def text_scorer(model: dict) -> Callable[[str | None], float]:
