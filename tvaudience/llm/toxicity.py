@@ -36,6 +36,8 @@ JOIN_COST = 1.0
 #: Labelled documents that the classifier is fitted on, and toxic ones that a feature must occur in.
 TRAINING_ROWS = 12_000
 SEEN_TOXIC = 2
+#: Log odds from which a feature has a weight: below, toxic and clean documents hold it about as often.
+TELLING = 1.0
 PREFIXES = (3, 4, 5, 6)
 EMPTY_WEIGHT = 0.1
 REJECT_FROM = 0.7
@@ -168,16 +170,17 @@ def _training_sample(docs: DataFrame, labels: DataFrame, rows: int, costs: list[
     return docs.join(F.broadcast(chosen), "id").select("id", "toxic", features("text").alias("features"))
 
 
-def fit_weights(rows: list[np.ndarray], toxic: np.ndarray, odds: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
+def fit_weights(rows: list[np.ndarray], sizes: np.ndarray, toxic: np.ndarray, odds: np.ndarray, steps: int = 300) -> tuple[np.ndarray, float]:
     """Logistic regression over the features ``rows`` of each document, by gradient steps with momentum.
 
-    A feature enters with the square of ``odds``, its log odds in toxic documents.
-    So features that tell little hardly count however many they are, and none has to be left out.
+    A feature enters with the square of ``odds``, its log odds in toxic documents, so
+    the less it tells the less it counts, however many of its kind there are; ``sizes``
+    has the number of all features of each document, by whose root they are scaled.
     Toxic documents are rare, so each weighs the square root of their odds more.
     A text without any feature counts as a clean example of weight ``EMPTY_WEIGHT``.
     """
-    on, of = np.concatenate(rows), np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
-    x = (odds[on] ** 2 / np.sqrt(np.bincount(of, minlength=len(rows)))[of]).astype(np.float32)
+    on, of = np.concatenate(rows), np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    x = odds[on] ** 2 / np.sqrt(sizes)[of]
     w, b, vw, vb = np.zeros(len(odds)), math.log((toxic.mean() + 1e-3) / (1 - toxic.mean() + 1e-3)), 0.0, 0.0
     weight = np.where(toxic == 1, math.sqrt((1 - toxic.mean()) / toxic.mean()), 1.0)
     weight /= weight.sum()
@@ -207,9 +210,14 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     # At most the features of the training rows, whatever the size of the corpus.
     used = tally.where(F.col("bad") >= SEEN_TOXIC).select("f", odds.alias("odds")).orderBy("f").toPandas()
     number = {f: i for i, f in enumerate(used["f"])}
-    seen = sample.orderBy("id").select("toxic", "features").toLocalIterator()
-    rows, marks = zip(*((np.array([number[f] for f in r["features"] if f in number], np.int32), r["toxic"]) for r in seen), strict=True)
-    w, b = fit_weights(list(rows), np.array(marks, float), used["odds"].to_numpy(float))
+    odds = used["odds"].to_numpy(float)
+    telling, rows, sizes, marks = np.abs(odds) >= TELLING, [], [], []
+    for row in sample.orderBy("id").select("toxic", "features").toLocalIterator():
+        known = np.array([number[f] for f in row["features"] if f in number], int)
+        rows.append(known[telling[known]])
+        sizes.append(max(1, len(known)))
+        marks.append(row["toxic"])
+    w, b = fit_weights(rows, np.array(sizes, float), np.array(marks, float), odds)
     return {"costs": costs, "weights": dict(zip(number, w.tolist(), strict=True)), "base": b}
 
 
