@@ -3,7 +3,7 @@
 Documents are cut into pieces of at most ``capacity`` words.  Each piece goes
 into the fullest sequence that still has room for it and that it does not
 conflict with: a sequence never holds two copies of one text, and only a few
-pieces of one source.  Open sequences are kept in order of the room they have
+pieces of one source, or more if the mix has hardly any other.  Open sequences are kept in order of the room they have
 left, each with one bitmap of the sources and one of the duplicate clusters it
 holds; the search starts at the tightest room and moves on to the next wider
 one until a compatible sequence turns up.
@@ -15,6 +15,7 @@ parallel, so a common source or text spreads over all groups.
 from __future__ import annotations
 
 import bisect
+import math
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from tvaudience.session import materialize
 
 CAPACITY = 2048
 PER_SOURCE = 4
+#: How many times its even share of a sequence the commonest source may have at least.
+SPARE = 1.5
 GROUP_PIECES = 20_000
 
 
@@ -41,6 +44,7 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
     source_map: list[int] = []
     cluster_map: list[int] = []
     placed = []
+    least = min(sizes, default=0)  # a sequence with less room than this can take nothing more
     slots = (1 << per_source) - 1
     for size, source, cluster in zip(sizes, sources, clusters, strict=True):
         shift, bit, found = source * per_source, 1 << cluster >> 1, -1
@@ -64,7 +68,7 @@ def best_fit(sizes: list[int], sources: list[int], clusters: list[int], capacity
         used = source_map[found] >> shift & slots
         source_map[found] |= (used + 1) << shift  # fills the lowest free bit
         cluster_map[found] |= bit
-        if room > size:
+        if room - size >= max(1, least):
             if not open_[room - size]:
                 bisect.insort(rooms, room - size)
             open_[room - size].append(found)
@@ -78,7 +82,10 @@ def _pack_group(capacity: int, per_source: int):
         clusters = pd.factorize(pieces["cluster"], use_na_sentinel=False)[0]
         counts = np.bincount(clusters)
         bits = np.cumsum(counts > 1) * (counts > 1)
-        found = best_fit(pieces["words"].tolist(), sources.tolist(), bits[clusters].tolist(), capacity, per_source)
+        # Where one source has most pieces, sequences could not be filled with a few of each.
+        even_share = np.bincount(sources).max() * capacity / pieces["words"].sum()
+        limit = max(per_source, math.ceil(SPARE * even_share))
+        found = best_fit(pieces["words"].tolist(), sources.tolist(), bits[clusters].tolist(), capacity, limit)
         pieces["sequence"], pieces["start"] = zip(*found, strict=True)
         return pieces[["id", "first_word", "words", "part", "sequence", "start"]]
 

@@ -105,6 +105,8 @@ def _parts(text: str) -> list[str]:
     return [first, *(" " + part for part in rest)]
 
 
+#: Parts whose counts a task remembers: how many, and how long at most.  A text that stays whole is never kept.
+_PARTS, _REMEMBERED = 500_000, 60
 _WIDE_SPACE = re.compile(r"^\s| \s|\s | $")
 
 
@@ -129,7 +131,11 @@ def token_counts(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
                     counts = known.get(part)
                     if counts is None:
                         words = split(part)
-                        counts = known[part] = sum(trie.count(w.encode("utf-8", "surrogatepass")) for w in words), len(words)
+                        counts = sum(trie.count(w.encode("utf-8", "surrogatepass")) for w in words), len(words)
+                        if len(part) <= _REMEMBERED:
+                            if len(known) >= _PARTS:
+                                known.clear()
+                            known[part] = counts
                     tokens += times * counts[0]
                     pretokens += times * counts[1]
                 found[row] = tokens, pretokens
