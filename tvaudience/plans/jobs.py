@@ -49,6 +49,7 @@ from tvaudience.session import materialize, run_dir
 from tvaudience.sources.archive import archive_topic, archived_hours
 from tvaudience.sources.registry import load_registry, record_versions, writer_schema_id
 from tvaudience.sources.topics import distinct_records, read_binary_topic, read_text_topic, table_path, written_topic
+from tvaudience.streaming.live_audience import running_counts
 
 MINUTE = AudienceSettings()
 HOURLY = AudienceSettings(size_ms=3_600_000, grace_ms=300_000)
@@ -433,8 +434,16 @@ def audience_range_lookup(
     channel: str = RANGE_CHANNEL,
     from_ms: int = RANGE_FROM_MS,
     to_ms: int = RANGE_TO_MS,
+    live: str | None = None,
 ) -> DataFrame:
-    """One channel's per-minute counted audience for windows starting in a time range."""
+    """One channel's per-minute counted audience for windows starting in a time range, open ones included.
+
+    With ``live``, the output folder of a live audience stream, its counts so far are looked up
+    there and the topic is not read.
+    """
+    if live is not None:
+        counts = running_counts(spark, live, channel, from_ms, to_ms)
+        return counts.select("window_start", (F.col("window_start") + MINUTE.size_ms).alias("window_end"), "audience")
     return aud.audience_between(_replayed(spark, tables_dir, MINUTE), MINUTE, channel, from_ms, to_ms)
 
 
