@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, duckdb_frame, spark_frame
 from tvaudience.config import VIEWING_RECORD
 from tvaudience.plans import duckdb_sql as q
 from tvaudience.plans import inputs
+from tvaudience.sources.topics import table_path
 from tvaudience.streaming import jobs as stream_jobs
 from tvaudience.streaming.runner import StreamPaths
 
@@ -157,3 +158,18 @@ def test_first_result_of_a_record_stays(spark, tmp_path):
     write_batch(spark.createDataFrame([(1, 1, "C")], schema), out, 11)
     got = sorted(tuple(r) for r in read_first_written(spark, out).collect())
     assert got == [(0, 1, "B"), (0, 2, None), (1, 1, "A")]
+
+
+def test_stream_of_small_batches_has_state_partitions_by_cores(spark, small_dir, tmp_path):
+    ids = inputs.registry_ids(spark, small_dir, VIEWING_RECORD)
+    paths = StreamPaths(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        topic = table_path(small_dir, inputs.EVENT_AVRO)
+        assert stream_jobs.audience_report_stream_from(spark, topic, ids, paths, max_files_per_trigger=1).count() > 0
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    partitions = [name for name in os.listdir(tmp_path / "ck" / "state" / "0") if name.isdigit()]
+    assert len(partitions) == 2 * spark.sparkContext.defaultParallelism
