@@ -243,6 +243,18 @@ def test_very_long_disguised_tokens_are_decoded_whole(costs):
     assert toxicity.decode("r0tten1" * 20_000, costs).count("rotten") == 20_000
 
 
+def test_scorer_restores_tokens_once_and_finds_every_feature(costs, monkeypatch):
+    words = ["rotten", "rot", "ro", "rotunda"]
+    weights = {f: 0.1 * n for n, f in enumerate(dict.fromkeys(f for w in words for f in toxicity.word_features(w)), 1)}
+    calls, restore = [], toxicity.token_words
+    monkeypatch.setattr(toxicity, "token_words", lambda token, costs: calls.append(token) or restore(token, costs))
+    text = "Rotten, (rotten) ROTTEN! rottenly ro rot. Rot"
+    score = toxicity.text_scorer({"weights": weights, "costs": costs, "base": -1.0})(text)
+    assert sorted(calls) == ["ro", "rot", "rotten", "rottenly"]
+    found = {f for w in toxicity.restored_words(text, costs) for f in toxicity.word_features(w)} & set(weights)
+    assert score == pytest.approx(1 / (1 + np.exp(1.0 - sum(weights[f] for f in found) / len(found) ** 0.5)))
+
+
 def test_toxic_documents_score_high_whatever_the_spelling(spark, none):
     rng = random.Random(6)
     bad = ["rotten", "fiend", "r0tten", "f1end"]

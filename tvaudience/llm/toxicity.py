@@ -12,7 +12,7 @@ are the features of a logistic regression learned from labelled documents.
 
 from __future__ import annotations
 
-import itertools
+import functools
 import math
 import re
 import unicodedata
@@ -44,6 +44,7 @@ REJECT_FROM = 0.7
 
 _LETTERS = 27  # 0 for the end of a word, 1 to 26 for a to z
 _WORD = re.compile(r"[^\W\d_]+")
+_DOUBLED = re.compile(r"(.)\1")
 _SPACED = re.compile(r"(?<!\S)(?:[^\s][ \t]){2,}[^\s](?!\S)")
 _EDGES = ".,;:!?*%&#\"'()[]{}<>|/\\~^=-_"
 _CACHED_TOKENS = 300_000
@@ -88,6 +89,20 @@ def character_costs(counts: np.ndarray) -> list[float]:
     return (-np.log(three)).ravel().tolist()
 
 
+@functools.lru_cache(4096)
+def _readings(char: str, spelled: bool) -> tuple[tuple[str, int, float], ...]:
+    """What a character may stand for: text, letter number (-1: none) and cost."""
+    base = unicodedata.normalize("NFKD", char)[:1]
+    if "a" <= base <= "z":
+        return ((char, ord(base) - 96, 0.0),)
+    if char.isalpha():
+        return ((char, 0, 0.0),)
+    letters = tuple((c, ord(c) - 96, LOOK_ALIKE_COST) for c in LOOK_ALIKES.get(char, ""))
+    if spelled:
+        return letters or (("", -1, JOIN_COST),)
+    return (*letters, (" ", 0, 0.0)) if char.isdigit() else (*letters, (" ", 0, 0.0), ("", -1, JOIN_COST))
+
+
 def decode(token: str, costs: list[float], spelled: bool = False) -> str:
     """The most likely plain reading of a disguised token; may hold spaces.
 
@@ -96,20 +111,16 @@ def decode(token: str, costs: list[float], spelled: bool = False) -> str:
     paths: dict[tuple[int, int], tuple[float, tuple]] = {(0, 0): (0.0, ())}  # cost, and the letters from last to first
     last = ""
     for char in token:
-        base = unicodedata.normalize("NFKD", char)[:1]
-        if "a" <= base <= "z":
-            options = [(char, ord(base) - 96, 0.0)]
-        elif char.isalpha():
-            options = [(char, 0, 0.0)]
-        elif spelled:
-            options = [(c, ord(c) - 96, LOOK_ALIKE_COST) for c in LOOK_ALIKES.get(char, "")] or [("", -1, JOIN_COST)]
-        else:
-            options = [(c, ord(c) - 96, LOOK_ALIKE_COST) for c in LOOK_ALIKES.get(char, "")] + [(" ", 0, 0.0)]
-            if not char.isdigit():
-                options.append(("", -1, JOIN_COST))
+        options = _readings(char, spelled)
         if char == last and not spelled:
-            options.append(("", -1, REPEAT_COST))
+            options = (*options, ("", -1, REPEAT_COST))
         last = char
+        if len(paths) == len(options) == 1 and options[0][1] >= 0 and options[0][0] != " ":
+            # Nothing to choose: what all further paths share need not be priced.
+            letter, to, _ = options[0]
+            [((_, b), (cost, text))] = paths.items()
+            paths = {(b, to): (cost, (text, letter))}
+            continue
         onward: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (cost, text) in paths.items():
             for letter, to, price in options:
@@ -133,15 +144,14 @@ def decode(token: str, costs: list[float], spelled: bool = False) -> str:
 def token_words(token: str, costs: list[float]) -> list[str]:
     """The restored lower-case words of one token."""
     token = token.lower().strip(_EDGES)
+    if token.isalpha():
+        return list(dict.fromkeys([token, *_WORD.findall(decode(token, costs))])) if _DOUBLED.search(token) else [token]
     if not any(c.isalpha() for c in token):
         if not any(c in LOOK_ALIKES for c in token) or any(c.isdigit() and c not in LOOK_ALIKES for c in token):
             return []
         token = decode(token, costs, spelled=True)
-    if not token.isalpha():
-        return _WORD.findall(decode(token, costs))
-    if any(a == b for a, b in itertools.pairwise(token)):
-        return list(dict.fromkeys([token, *_WORD.findall(decode(token, costs))]))
-    return [token]
+        return token_words(token, costs) if token.isalpha() else _WORD.findall(decode(token, costs))
+    return _WORD.findall(decode(token, costs))
 
 
 def restored_words(text: str | None, costs: list[float]) -> set[str]:
@@ -221,27 +231,55 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return {"costs": costs, "weights": dict(zip(number, w.tolist(), strict=True)), "base": b}
 
 
+class _Remembered(dict):
+    """Results of ``find`` by argument; all are forgotten when there are too many."""
+
+    def __init__(self, find: Callable[[str], tuple[int, ...]]) -> None:
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, key: str) -> tuple[int, ...]:
+        if len(self) >= _CACHED_TOKENS:
+            self.clear()
+        found = self[key] = self.find(key)
+        return found
+
+
 def text_scorer(model: dict) -> Callable[[str | None], float]:
     """A function from a text to its score; it remembers the features of recent tokens."""
-    weights, costs, base = model["weights"], model["costs"], model["base"]
-    of_token: dict[str, tuple[str, ...]] = {}
-
-    def of_words(words: list[str]) -> tuple[str, ...]:
-        return tuple(f for w in words for f in word_features(w) if f in weights)
+    costs, base, values = model["costs"], model["base"], list(model["weights"].values())
+    number = {feature: i for i, feature in enumerate(model["weights"])}
+
+    def of_words(words: list[str]) -> tuple[int, ...]:
+        """The numbers of the words' features.
+
+        Documents with a longer beginning or the whole word have each shorter beginning
+        too.  So where one has no weight, the longer ones have none either.
+        """
+        on = []
+        for word in words:
+            for n in PREFIXES:
+                if len(word) < n:
+                    on.append(number.get(word + "$"))
+                    break
+                start = number.get(word[:n])
+                if start is None:
+                    break
+                on.append(start)
+            else:
+                on.append(number.get(word + "$"))
+        return tuple(i for i in on if i is not None)
+
+    # Tokens that differ in case or in the marks around them are restored once.
+    of_plain = _Remembered(lambda token: of_words(token_words(token, costs)))
+    of_token = _Remembered(lambda token: of_plain[token.lower().strip(_EDGES)])
 
     def score(text: str | None) -> float:
-        text, found = text or "", set()
-        for token in set(text.split()):
-            on = of_token.get(token)
-            if on is None:
-                if len(of_token) >= _CACHED_TOKENS:
-                    of_token.clear()
-                on = of_token[token] = of_words(token_words(token, costs))
-            if on:
-                found.update(on)
+        text = text or ""
+        found = set().union(*map(of_token.__getitem__, set(text.split())))
         for run in _SPACED.finditer(text):
             found.update(of_words(_WORD.findall(decode(run.group().lower(), costs))))
-        total = base + sum(weights[f] for f in sorted(found)) / math.sqrt(max(1, len(found)))
+        total = base + math.fsum(map(values.__getitem__, found)) / math.sqrt(max(1, len(found)))
         return 1 / (1 + math.exp(-max(-30.0, min(30.0, total))))
 
     return score
