@@ -535,3 +535,14 @@ def test_announced_tokens_are_found_and_redacted(spark):
     docs = spark.createDataFrame([(i, t, "s", "r", "h") for i, t in enumerate(texts)], SCHEMA)
     found = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
     assert all(found[i] == re.sub("[0-9a-f]{40}", "[secret]", t).replace("x@y.zz", "[email]") for i, t in enumerate(texts))
+
+
+def test_personal_data_learns_from_every_document(spark):
+    # Tokens and keys are made up for the test; few documents hold any.
+    ids = [r.doc_id for r in spark.range(20_400).toDF("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").collect()]
+    rng = random.Random(11)
+    made = lambda: "".join(rng.choices("0123456789abcdef", k=40))
+    telling = [(i, f'a token = "{made()}"' if n % 2 else f"a word {'long' * 8} here") for n, i in enumerate(ids[20_000:])]
+    docs = spark.createDataFrame([(i, "plain words") for i in ids[:20_000]] + telling, "doc_id long, text string")
+    found = personal_data.personal_data(docs).where("exists(added, span -> span.kind = 'secret')")
+    assert {r.doc_id for r in found.collect()} == {i for i, text in telling if "token" in text}

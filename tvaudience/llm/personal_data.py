@@ -4,9 +4,9 @@ Four kinds have a fixed format: email addresses, IP addresses, payment cards and
 phone numbers.  Beside them, generators with high recall propose every span that
 looks like an access token or like a number one could call or pay with.
 Gradient-boosted trees judge these candidates by their format and by the words
-before them.  The trees learn from the candidates of a bounded sample of
-documents, where those with an exact format or an explicit announcement count as
-personal; the threshold is set on candidates that they did not learn from.
+before them.  The trees learn from three quarters of the candidates of all documents,
+where those with an exact format or an explicit announcement count as personal; the
+threshold is set on the other quarter.
 """
 
 from __future__ import annotations
@@ -42,8 +42,7 @@ CANDIDATES = {
 CONTEXT = 16
 #: Announcements that make a candidate of the sample count as personal.
 _ANNOUNCED = r"(?i)(?:token|secret|password|api.?key|phone|tel|call|iban|account|ssn|card)[^A-Za-z0-9]*$"
-#: Documents that the trees learn from, and the precision that the threshold must reach.
-SAMPLE_DOCUMENTS = 20_000
+#: The precision that the threshold must reach.
 PRECISION = 0.95
 FEATURES = ["length", "digits", "letters", "upper", "marks", "digit_share", "distinct", "hexadecimal", "quoted", "assigned", "word_before", "digit_before"]
 
@@ -122,11 +121,11 @@ def candidate_features(candidates: DataFrame) -> DataFrame:
 
 
 def _judge(found: DataFrame, id_col: str = "id"):
-    """The trees and their threshold, or None where the sample holds one sort of candidate only."""
-    sample = found.orderBy(F.xxhash64(id_col), id_col).limit(SAMPLE_DOCUMENTS).select(id_col, F.explode("candidates").alias("c")).select(id_col, "c.*")
+    """The trees and their threshold, or None where there is one sort of candidate only."""
+    candidates = found.select(id_col, F.explode("candidates").alias("c")).select(id_col, "c.*")
     personal = (F.col("known") | F.col("before").rlike(_ANNOUNCED)).cast("double")
-    seen = candidate_features(sample.withColumn("label", personal)).select("label", "features", (F.xxhash64(id_col, "start") % 4 == 0).alias("apart"))
-    seen = materialize(found.sparkSession, seen, "personal_data_sample")
+    seen = candidate_features(candidates.withColumn("label", personal)).select("label", "features", (F.xxhash64(id_col, "start") % 4 == 0).alias("apart"))
+    seen = materialize(found.sparkSession, seen, "personal_data_candidates")
     if seen.where("not apart").select("label").distinct().count() < 2:
         return None
     trees = GBTClassifier(maxIter=8, maxDepth=4, seed=5).fit(seen.where("not apart"))
