@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -190,6 +191,31 @@ def test_framed_values_match_known_bytes(spark):
     ]
 
 
+def test_framed_lengths_of_one_to_four_bytes(spark):
+    lengths = {0: "00", 63: "7e", 64: "8001", 8191: "fe7f", 8192: "808001", 1048575: "feff7f", 1048576: "80808001"}
+    df = spark.createDataFrame([(n,) for n in lengths], "n int").select("n", F.repeat(F.lit("x"), F.col("n")).alias("text"))
+    framed = df.select("n", F.hex(encode_frame(1, [AvroField("text", NULLABLE_STRING)], [F.col("text")]).substr(7, 4)).alias("start"))
+    for n, start in framed.collect():
+        assert start.lower().startswith(lengths[n]), n
+
+
+def test_framed_length_counts_the_bytes_written(spark):
+    # Text made up for the test: its middle byte is not UTF-8 and is written as the three bytes of U+FFFD.
+    text = F.unhex(F.lit("61FF62")).cast("string")
+    framed = spark.range(1).select(encode_frame(1, [AvroField("text", NULLABLE_STRING)], [text]).alias("v")).first().v
+    assert bytes(framed).hex() == "0000000001" + "020a61efbfbd62"
+
+
+def test_framing_a_record_compiles_to_small_methods(spark, tmp_path, capsys):
+    # The JVM interprets methods of more than 8000 bytes, which makes each row about ten times slower.
+    spark.range(3).selectExpr("string(id) a", "string(id) b", "string(id) c").write.parquet(str(tmp_path / "rows"))
+    fields = [AvroField(c, NULLABLE_STRING) for c in "abc"]
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    rows.select("*", encode_frame(1, fields, [F.col(c) for c in "abc"])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) <= 8000
+
+
 @pytest.mark.parametrize(
     "packed,members",
     [("a|b", ["a", "b"]), ("a|b||", ["a", "b"]), ("a||b|a", ["a", "", "b"]), ("|a", ["", "a"]),

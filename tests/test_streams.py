@@ -160,6 +160,18 @@ def test_first_result_of_a_record_stays(spark, tmp_path):
     assert got == [(0, 1, "B"), (0, 2, None), (1, 1, "A")]
 
 
+def test_only_records_written_twice_are_grouped(spark, tmp_path):
+    from tvaudience.streaming.runner import read_first_written, write_batch
+
+    out = str(tmp_path / "enriched")
+    write_batch(spark.range(100).selectExpr("0 partition", "id offset", "'A' client_id"), out, 0)
+    write_batch(spark.range(99, 200).selectExpr("0 partition", "id offset", "'B' client_id"), out, 1)
+    rows = read_first_written(spark, out)
+    assert sorted((r.offset, r.client_id) for r in rows.collect()) == [(n, "A" if n < 100 else "B") for n in range(200)]
+    plan = rows._jdf.queryExecution().toString()
+    assert "LeftAnti, BuildRight" in plan and "SortMergeJoin" not in plan
+
+
 def test_stream_of_small_batches_has_state_partitions_by_cores(spark, small_dir, tmp_path):
     ids = inputs.registry_ids(spark, small_dir, VIEWING_RECORD)
     paths = StreamPaths(output=str(tmp_path / "out"), checkpoint=str(tmp_path / "ck"))
